@@ -32,10 +32,12 @@ def readiness(tables: Tables) -> DataFrame:
         tables.registrations,
         *[(kind.is_active() & kind.is_done()).alias(f"{kind.name}_done") for kind in FORM_KINDS],
     )
+    # Per course: passed under any assignment, not passed, or null if it was never assigned.
+    courses = [F.max(F.when(F.col("course_id") == one, F.col("passed"))) for one in codes.CORE_COURSES]
     training = (
         assigned_courses(tables, passed=is_completed())
         .groupBy(*FORM_KEY)
-        .agg(F.bool_and("passed").alias("training_done"))
+        .agg(F.least(*courses).alias("training_done"))
     )
     coaches = (
         member_associations(tables)

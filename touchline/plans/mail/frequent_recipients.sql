@@ -1,0 +1,7 @@
+SELECT email_type, address,
+       count(*) AS estimated_mails,
+       sum(count(*)) OVER (PARTITION BY email_type)::BIGINT AS type_mails
+FROM ${normalized_mail}
+WHERE address IS NOT NULL
+GROUP BY email_type, address
+QUALIFY estimated_mails >= 0.002 * type_mails

@@ -1,4 +1,4 @@
-"""Who needs a reminder, and what happens after one."""
+"""Who needs a reminder, when to send it, and what happens after one."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline import codes
 from touchline.clock import DEFAULT_CLOCK, Clock
-from touchline.entities.forms import BGC, REG, latest_forms
+from touchline.entities.forms import BGC, REG, active_forms, latest_forms
 from touchline.entities.mail import address_holders, email_contacts, is_deliverable, mails
 from touchline.entities.seasons import running_seasons
 from touchline.functions.ratios import percent
-from touchline.functions.times import WEEK, local_date, time_slot, week_start, within
+from touchline.functions.times import WEEK, local_date, local_time, time_slot, week_start, within
 from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
 
@@ -52,6 +52,21 @@ def reminder_due_list(
     )
 
 
+def submissions_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many forms are submitted at each local weekday (Monday is 1) and hour."""
+    forms = active_forms(Tables(spark, data_dir).registrations).dropna(subset="submitted_at")
+    local = F.col("local")
+    return (
+        forms.select("form_kind", local_time("submitted_at").alias("local"))
+        .groupBy(
+            "form_kind",
+            (F.weekday(local.cast("date")) + 1).alias("local_weekday"),
+            F.hour(local).alias("local_hour"),
+        )
+        .agg(F.count("*").alias("submissions"))
+    )
+
+
 def reminder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how many reminders are followed by the matching submission within 168 hours.
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 # Master, memory, shuffle partitions and spark.checkpoint.dir belong to the deployment.
 SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
