@@ -24,6 +24,11 @@ class FormKind:
     flag: str
     status: str
     submitted: str
+    revision: str
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.flag, self.status, self.submitted, self.revision
 
     def is_active(self) -> Column:
         return F.col(self.flag) == 1
@@ -51,21 +56,34 @@ class FormKind:
         )
 
 
-REG = FormKind("reg", "active", "registration_status", "submitted_date")
-BGC = FormKind("bgc", "bgc_active", "bgc_status", "bgc_submitted_date")
+REG = FormKind(
+    name="reg",
+    flag="active",
+    status="registration_status",
+    submitted="submitted_date",
+    revision="org_standard_program_revision_version",
+)
+BGC = FormKind(
+    name="bgc",
+    flag="bgc_active",
+    status="bgc_status",
+    submitted="bgc_submitted_date",
+    revision="org_standard_bgc_program_revision_version",
+)
 FORM_KINDS = (REG, BGC)
 
 
 def active_forms(registrations: DataFrame, *columns: str) -> DataFrame:
     """One row per active form, so that both kinds are measured in a single scan.
 
-    Adds `form_kind`, `submitted_at`, `done` and `outstanding` to the chosen registration columns.
+    Adds `form_kind`, `submitted_at`, `revision`, `done` and `outstanding` to the chosen columns.
     """
     forms = [
         F.struct(
             F.lit(kind.name).alias("form_kind"),
             kind.is_active().alias("form_active"),
             F.col(kind.submitted).alias("submitted_at"),
+            F.col(kind.revision).alias("revision"),
             kind.is_done().alias("done"),
             kind.is_outstanding().alias("outstanding"),
         )

@@ -1,7 +1,7 @@
 """Arithmetic on UTC times stored without a zone.
 
-Built-ins such as timestampdiff, date_trunc and from_utc_timestamp first interpret such a value in
-the session time zone, and so shift it around that zone's clock changes. Nothing here does.
+Built-ins such as timestampdiff and date_trunc first interpret such a value in the session time
+zone, and so shift it around that zone's clock changes. Nothing here depends on the session's zone.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from touchline.clock import REPORT_ZONE, ReportWindow
 
+SECOND = timedelta(seconds=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+_SECONDS_BEFORE_1970 = (datetime(1970, 1, 1) - datetime.min) // SECOND
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -32,15 +35,29 @@ def within(time: Column | str, window: ReportWindow) -> Column:
 
 def local_time(utc: Column | str) -> Column:
     """The wall-clock time in the report zone, daylight saving observed."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(REPORT_ZONE), utc)
+    offset = _local_seconds(utc) - _unix_seconds(utc)
+    return _column(utc) + offset.cast("interval second")
 
 
-def utc_time(local: Column | str) -> Column:
-    return F.convert_timezone(F.lit(REPORT_ZONE), F.lit("UTC"), local)
+def local_date(utc: Column | str) -> Column:
+    """The calendar day in the report zone."""
+    return F.date_from_unix_date(F.floor(_local_seconds(utc) / (DAY // SECOND)).cast("int"))
 
 
-def local_date(utc: Column | str) -> Column:
-    return local_time(utc).cast("date")
+def _local_seconds(utc: Column | str) -> Column:
+    # convert_timezone would parse both zone names for every row, which takes several times as long.
+    moment = F.timestamp_seconds(_unix_seconds(utc))
+    return F.unix_seconds(F.from_utc_timestamp(moment, REPORT_ZONE))
+
+
+def _unix_seconds(utc: Column | str) -> Column:
+    # Counting from the year 1 rounds times before 1970 down as well.
+    return seconds_between(instant(datetime.min), utc) - _SECONDS_BEFORE_1970
+
+
+def utc_time(local: Column | str) -> Column:
+    """The UTC time of a wall-clock time in the report zone."""
+    return F.convert_timezone(F.lit(REPORT_ZONE), F.lit("UTC"), local)
 
 
 def first_date_starting_from(utc: Column | str) -> Column:
@@ -72,7 +89,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def periods_between(start: Column | str, end: Column | str, period: timedelta) -> Column:
     """Whole periods from `start` to a later `end`."""
-    return F.call_function("div", seconds_between(start, end), F.lit(int(period.total_seconds())))
+    return F.call_function("div", seconds_between(start, end), F.lit(period // SECOND))
 
 
 def time_slot(time: Column | str, width: timedelta) -> Column:

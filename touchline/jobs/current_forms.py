@@ -8,12 +8,22 @@ from pyspark.sql.types import StructType
 
 from touchline.entities.forms import FORM_KEY, VERSION_ORDER, latest_forms
 from touchline.sources.schemas import SCHEMAS
+from touchline.sources.tables import Tables
 from touchline.storage.keyed_table import KeyedTable
 
 _STATE = ("program_id", "registration_status", "active", "bgc_status", "bgc_active")
 _COLUMNS = (*FORM_KEY, "registration_id", *_STATE, "last_modified_date")
 
 
+def merge_current_forms(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Merge a delivery of registrations into `current_forms`, and return that table."""
+    delivery = Tables(spark, data_dir)
+    delivery.verify(["registrations"])
+    table = CurrentForms(spark, f"{output_dir}/current_forms")
+    table.merge(delivery.registrations)
+    return table.read()
+
+
 class CurrentForms:
     """A stored form gives way only to a later version, so deliveries may come late or twice."""
 

@@ -8,13 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.times import local_date
+from touchline.clock import start_of_day
+from touchline.functions.times import DAY, instant, local_date
 from touchline.sources.schemas import DATE, SCHEMAS
+from touchline.sources.tables import Tables
 from touchline.storage.partitions import replace_partitions
 
 _LOG = SCHEMAS["email_logs"]
 
 
+def archive_mail(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Load a range of days of the mail log into `mail_archive`, and describe each stored day."""
+    tables = Tables(spark, data_dir)
+    tables.verify(["email_logs"])
+    archive = MailArchive(spark, f"{output_dir}/mail_archive")
+    archive.load(tables.email_logs, first_date, last_date)
+    return archive.summary()
+
+
 class MailArchive:
     """The mail log in one folder per local day, plus one for undated mail.
 
@@ -26,9 +43,17 @@ class MailArchive:
         self._spark = spark
         self._folder = folder
 
-    def load(self, email_logs: DataFrame) -> None:
-        """Replace the days that have mail in `email_logs` and keep all others."""
-        dated = email_logs.select(*_LOG.names, local_date("date_created").alias("local_date"))
+    def load(self, logs: DataFrame, first: date | None = None, last: date | None = None) -> None:
+        """Replace the local days from `first` to `last` that have mail, and keep all others.
+
+        Undated mail counts as newer than any day, so it comes with every load that has no `last`.
+        """
+        sent = F.col("date_created")
+        if first is not None:
+            logs = logs.where(sent.isNull() | (sent >= instant(start_of_day(first))))
+        if last is not None:
+            logs = logs.where(sent < instant(start_of_day(last + DAY)))
+        dated = logs.select(*_LOG.names, local_date(sent).alias("local_date"))
         replace_partitions(dated, self._folder, "local_date")
 
     def read(self) -> DataFrame:

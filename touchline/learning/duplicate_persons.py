@@ -15,12 +15,12 @@ from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
 from touchline.storage.scratch import Scratch, materialize
 
-CLUES = ("address", "phone", "organization")
-
-# Assumed share of persons who have a second record that carries a given clue of theirs.
-DUPLICATE_RATE = 0.02
+# Per kind of clue, the assumed share of persons who have a second record with the same one.
+DUPLICATE_RATES = {"address": 0.02, "phone": 0.01, "organization": 0.001}
 # How much weaker a name with one slip is as evidence than an identical one.
-SLIP_DISCOUNT = 0.1
+SLIP_DISCOUNT = 0.7
+# How often two different persons with one address or phone are relatives with one last name.
+RELATIVES = 0.5
 
 _SHORTEST_PHONE = 7
 _NATIONAL_DIGITS = 10
@@ -36,90 +36,104 @@ def duplicate_person_matching(
 ) -> DataFrame:
     """Score each person against the earlier record that they probably duplicate.
 
-    Two records match if their names are equal, swapped or one typing slip apart and they share a
-    clue: an address or login, a phone number or an organization. The score weighs the rate of
-    duplicates against the chance that another holder of the clue has that name by coincidence, so a
-    rare name on a private address scores high and a common name in a large organization does not.
+    Two records match if their names are equal or swapped and they share a clue: an address or
+    login, a phone number or an organization. With an address or a phone, the names may also be one
+    typing slip apart. The score weighs the rate of duplicates against the chance that another
+    holder of the clue has that name by coincidence, so a rare name on a private address scores high
+    and a common name in a large organization does not.
 
     Records meet in blocks of one clue and one spelling. Everyone in a block matches everyone else,
     so each is linked only to the block's first record, and no block is ever too large or skipped.
     """
+    if not 0 <= min_score < 1:
+        raise ValueError(f"min_score must be at least 0 and below 1, not {min_score}")
     tables = Tables(spark, data_dir)
-    least_odds = min_score / (1 - min_score)
-    with Scratch(spark, "duplicate-persons") as scratch:
-        clues = scratch.materialize(_clues(tables))
-        evidence = _weigh(clues, _names(tables)).where(F.col("odds") >= least_odds)
-        evidence = scratch.materialize(evidence)
-        pairs = _score(evidence).where(F.col("match_score") >= min_score)
-        return materialize(pairs, "duplicate-pairs")
+    with Scratch(spark, "person-features") as scratch:
+        clues, names = scratch.materialize(_clues(tables)), scratch.materialize(_names(tables))
+        telling = _weigh(clues, names).where(F.col("odds") >= min_score / (1 - min_score))
+        evidence = materialize(telling, "person-evidence")
+    return _score(_links(evidence), evidence).where(F.col("match_score") >= min_score)
 
 
 def _names(tables: Tables) -> DataFrame:
-    """Each `id` with a `first` and `last` name reduced to plain letters, and how common each is."""
-    persons = tables.persons.count()
+    """Each `id` with its `first` and `last` name reduced to plain letters."""
     names = tables.persons.select(
         F.col("person_id").alias("id"),
         _letters("first_name").alias("first"),
         _letters("last_name").alias("last"),
-    ).where((F.col("first") != "") & (F.col("last") != ""))
-    with_shares = names
-    for part in ("first", "last"):
-        shares = names.groupBy(part).agg((F.count("*") / persons).alias(f"{part}_share"))
-        with_shares = join_skewed(with_shares, shares, part)
-    return with_shares
+    )
+    return names.where((F.col("first") != "") & (F.col("last") != ""))
 
 
 def _letters(name: str) -> Column:
-    plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(plain, r"\P{L}", "")
+    letters = F.regexp_replace(F.lower(name), r"\P{L}", "")
+    plain = F.translate(letters, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.when(F.octet_length(name) == F.length(name), letters).otherwise(plain)
 
 
 def _clues(tables: Tables) -> DataFrame:
-    """The distinct `kind` and `clue` values of each `id`. Placeholders such as "n/a" are no clue."""
-    value = F.lower(F.trim("contact_value"))
-    digits = F.regexp_replace(value, r"(,|ext|x).*|\D", "")
-    is_address = is_code("contact_type_id", *codes.EMAIL_CONTACTS) & value.contains("@")
-    is_phone = is_code("contact_type_id", *codes.PHONE_CONTACTS) & (F.length(digits) >= _SHORTEST_PHONE)
+    """The distinct `kind` and `clue` values of each `id`. A placeholder such as "n/a" is none."""
+    contacts = tables.contact_methods
+    mailboxes = contacts.where(is_code("contact_type_id", *codes.EMAIL_CONTACTS))
+    phones = contacts.where(is_code("contact_type_id", *codes.PHONE_CONTACTS))
+    digits = F.regexp_replace(F.lower("contact_value"), r"(,|ext|x).*|\D", "")
+    number = F.when(F.length(digits) >= _SHORTEST_PHONE, F.right(digits, F.lit(_NATIONAL_DIGITS)))
+
+    def address(text: str) -> Column:
+        return F.when(F.col(text).contains("@"), F.lower(F.trim(text)))
+
     sources = [
-        tables.contact_methods.where(is_address | is_phone).select(
-            "person_id",
-            F.when(is_address, "address").otherwise("phone"),
-            F.when(is_address, value).otherwise(F.right(digits, F.lit(_NATIONAL_DIGITS))),
-        ),
-        tables.accounts.select("person_id", F.lit("address"), F.lower(F.trim("login_user_name"))),
-        tables.org_members.select("person_id", F.lit("organization"), F.col("org_id").cast("string")),
+        (mailboxes, "address", address("contact_value")),
+        (tables.accounts, "address", address("login_user_name")),
+        (phones, "phone", number),
+        (tables.org_members, "organization", F.col("org_id").cast("string")),
     ]
-    clues = union_all(source.toDF("id", "kind", "clue") for source in sources)
-    return clues.where(F.col("id").isNotNull() & (F.col("clue") != "")).distinct()
+    clues = union_all(
+        rows.select("person_id", F.lit(kind), clue).toDF("id", "kind", "clue")
+        for rows, kind, clue in sources
+    )
+    return clues.dropna().distinct()
+
+
+def _is_contact() -> Column:
+    return F.col("kind") != "organization"
 
 
 def _weigh(clues: DataFrame, names: DataFrame) -> DataFrame:
-    """For each shared clue of a person, the `odds` that a namesake who has it too is that person."""
-    shared = clues.groupBy("kind", "clue").agg((F.count("*") - 1).alias("others")).where("others > 0")
-    # Those who share an address or a phone are often relatives, so their last name proves nothing.
-    same_last = F.when(F.col("kind") == "organization", F.col("last_share")).otherwise(1)
+    """For each shared clue of a person, the `odds` that a namesake who has it too is the same."""
+    holders = clues.groupBy("kind", "clue").agg((F.count("*") - 1).alias("others"))
+    shared = join_skewed(clues, holders.where(F.col("others") > 0), ["kind", "clue"])
+    rows = join_skewed(shared, names, "id")
+    persons = names.count()
+    for part in ("first", "last"):
+        shares = names.groupBy(part).agg((F.count("*") / persons).alias(f"{part}_share"))
+        rows = join_skewed(rows, shares, part)
+    same_last = F.when(_is_contact(), RELATIVES).otherwise(F.col("last_share"))
     namesakes = F.col("others") * F.col("first_share") * same_last
-    return join_skewed(join_skewed(clues, shared, ["kind", "clue"]), names, "id").select(
-        "id", "kind", "clue", "first", "last", (DUPLICATE_RATE / namesakes).alias("odds")
-    )
+    rate = F.coalesce(*[F.when(F.col("kind") == kind, r) for kind, r in DUPLICATE_RATES.items()])
+    return rows.select("id", "kind", "clue", "first", "last", (rate / namesakes).alias("odds"))
 
 
 def _spellings() -> Column:
-    """Hashes of a name as it is, swapped, and without each one of its letters.
+    """Hashes of a name in either order and, for a contact, without each one of its letters.
 
     Names that differ by one added, missing, wrong or transposed letter have one of these in common.
     """
     name = F.concat_ws(" ", "first", "last")
+    unordered = F.array(F.xxhash64(F.least("first", "last"), F.greatest("first", "last")))
     without_one = F.transform(
         F.sequence(F.lit(0), F.length(name)),
         lambda kept: F.xxhash64(F.concat(F.left(name, kept), F.substr(name, kept + 2))),
     )
-    return F.array_union(without_one, F.array(F.xxhash64(F.concat_ws(" ", "last", "first"))))
+    return F.when(_is_contact(), F.array_union(unordered, without_one)).otherwise(unordered)
 
 
-def _score(evidence: DataFrame) -> DataFrame:
+def _links(evidence: DataFrame) -> DataFrame:
     blocks = evidence.select("id", "kind", "clue", F.explode(_spellings()).alias("spelling"))
-    links = link_to_first(blocks, ["kind", "clue", "spelling"]).drop("spelling").distinct()
+    return link_to_first(blocks, ["kind", "clue", "spelling"]).drop("spelling").distinct()
+
+
+def _score(links: DataFrame, evidence: DataFrame) -> DataFrame:
     name = F.sort_array(F.array("first", "last"))
     own = evidence.select("id", "kind", "clue", "odds", name.alias("name"))
     other = own.toDF("other_id", "kind", "clue", "other_odds", "other_name")
@@ -132,5 +146,5 @@ def _score(evidence: DataFrame) -> DataFrame:
     return links.groupBy(*pair).agg(
         (odds / (1 + odds)).alias("match_score"),
         F.bool_or(same_name).alias("same_name"),
-        *[F.bool_or(F.col("kind") == kind).alias(f"shared_{kind}") for kind in CLUES],
+        *[F.bool_or(F.col("kind") == kind).alias(f"shared_{kind}") for kind in DUPLICATE_RATES],
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -37,27 +37,15 @@ def late_submission_risk(
 ) -> DataFrame:
     """The probability that each registration created from `score_from` on takes over 168 hours.
 
-    A logistic regression learns from the registrations whose week had passed by then. They are
-    counted per combination of features first, so the fit iterates over a small weighted table and
-    the registrations are read once. Carried-over forms are left out.
+    A logistic regression learns from the registrations whose week had passed by then. Carried-over
+    forms are left out.
     """
     registrations = _with_features(Tables(spark, data_dir))
     created = F.col("created_date")
-    on_time = F.col("submitted_date") <= created + F.lit(WEEK)
-    outcomes = registrations.where(created < instant(score_from - WEEK)).select(
-        *FEATURES, F.when(on_time, 0.0).otherwise(1.0).alias("label")
-    )
-    # One featureless example of each outcome keeps the fit defined when history has only one.
-    examples = union_all([outcomes, one_row_each(spark, "label", [0.0, 1.0])])
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**14)
-    with Scratch(spark, "late-submissions") as scratch:
-        cells = scratch.materialize(examples.groupBy(*FEATURES, "label").count())
-        (total,) = cells.agg(F.sum("count")).first()
-        model = LogisticRegression(
-            weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-4
-        ).fit(encoder.transform(cells))
-    scored = model.transform(encoder.transform(registrations.where(created >= instant(score_from))))
-    return scored.select("registration_id", vector_to_array("probability")[1].alias("late_probability"))
+    model = _fit(registrations.where(created < instant(score_from - WEEK)))
+    scored = model.transform(_encode(registrations.where(created >= instant(score_from))))
+    late = vector_to_array("probability")[1]
+    return scored.select("registration_id", late.alias("late_probability"))
 
 
 def _with_features(tables: Tables) -> DataFrame:
@@ -69,7 +57,33 @@ def _with_features(tables: Tables) -> DataFrame:
     programs = tables.programs.withColumn("known_program", F.col("program_id"))
     is_original = F.col("originally_submitted_registration_id").isNull()
     rows = tables.registrations.where(REG.is_active() & is_original)
-    rows = join_skewed(join_skewed(rows, members, "member_id", "left"), programs, "program_id", "left")
-    return rows.withColumns(
+    rows = join_skewed(rows, members, "member_id", "left")
+    return join_skewed(rows, programs, "program_id", "left").withColumns(
         {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in FEATURES}
     )
+
+
+def _encode(rows: DataFrame) -> DataFrame:
+    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**14)
+    return encoder.transform(rows)
+
+
+def _fit(history: DataFrame) -> LogisticRegressionModel:
+    """Fit on counts per combination of features, so that the history is read once, not per step."""
+    spark = history.sparkSession
+    on_time = F.col("submitted_date") <= F.col("created_date") + F.lit(WEEK)
+    outcomes = history.select(*FEATURES, F.when(on_time, 0.0).otherwise(1.0).alias("label"))
+    # One featureless example of each outcome keeps the fit defined when history has only one.
+    examples = union_all([outcomes, one_row_each(spark, "label", [0.0, 1.0])])
+    with Scratch(spark, "late-submissions") as scratch:
+        cells = scratch.materialize(examples.groupBy(*FEATURES, "label").count())
+        (total,) = cells.agg(F.sum("count")).first()
+        penalty = 1 / (_PRIOR_VARIANCE * total)
+        regression = LogisticRegression(
+            weightCol="count", regParam=penalty, standardization=False, tol=1e-4
+        )
+        # A fresh model holds on to its session, which cannot be sent to executors once it has
+        # observed a query. A stored model has only its coefficients.
+        path = scratch.new_path()
+        regression.fit(_encode(cells)).save(path)
+        return LogisticRegressionModel.load(path)

@@ -22,14 +22,15 @@ def join_skewed(
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and
     no later step relies on the join's partitioning. A neighbouring aggregate, window or join on the
     same key silently rules that out. Adding a throw-away function of the key to the join condition
-    gives the join a partitioning of its own and does not change its result.
+    gives the join a partitioning of its own and does not change its result. It comes first because
+    sorting by a number is also cheaper than by a long text.
 
     An inner join can be split on either side; left, semi and anti joins only on the left.
     """
     keys = [on] if isinstance(on, str) else list(on)
     tag = F.hash(*keys)
     left, right = left.withColumn(_OWN_SHUFFLE, tag), right.withColumn(_OWN_SHUFFLE, tag)
-    return left.join(right, [*keys, _OWN_SHUFFLE], how).drop(_OWN_SHUFFLE)
+    return left.join(right, [_OWN_SHUFFLE, *keys], how).drop(_OWN_SHUFFLE)
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ordered import running_count, running_max, scan_groups
 from touchline.operators.frames import union_all
-from touchline.storage.scratch import materialize
+from touchline.operators.ordered import running_count, running_max, scan_groups
 
 # Orders marks at the same instant, and is the sign with which a mark's running count is added.
 _OPENS, _EVENT, _CLOSES = -1, 0, 1
@@ -20,7 +19,7 @@ def events_in_spans(spans: DataFrame, events: DataFrame, keys: Sequence[str]) ->
 
     `events` has the `keys`, which name a timeline, and a time `at`. `spans` has the `keys`, a
     `span_id`, and a `start` and `end` that are both included. Rows with the same `span_id` look up
-    one span in several timelines and are added up.
+    one span in several timelines and are added up. Both inputs are read more than once.
 
     The ends of the spans are sorted in among the events; a span's count is the difference between
     the running counts at its ends. The work is linear even if every span covers every event.
@@ -34,7 +33,7 @@ def events_in_spans(spans: DataFrame, events: DataFrame, keys: Sequence[str]) ->
     )
     event_time = F.when(F.col("mark") == _EVENT, F.col("at"))
     swept = scan_groups(
-        materialize(marks, "timeline"),
+        marks,
         keys,
         ["at", "mark", "span_id"],
         seen=running_count(event_time),

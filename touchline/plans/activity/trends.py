@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from touchline.entities.events import METRICS, count_events
 from touchline.functions.ratios import percent
 from touchline.functions.times import (
     DAY,
+    SECOND,
     WEEK,
     first_date_starting_from,
     instant,
@@ -25,8 +26,6 @@ from touchline.operators.joins import join_skewed
 from touchline.operators.tallies import daily_levels, sums
 from touchline.sources.tables import Tables
 
-SECOND = timedelta(seconds=1)
-
 
 def window_only_totals(
     spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK

@@ -11,7 +11,7 @@ from touchline.entities.coaching import coach_roles, member_associations
 from touchline.entities.forms import FORM_KEY, FORM_KINDS, REG, keyed_registrations, latest_forms
 from touchline.entities.seasons import running_seasons
 from touchline.entities.training import assigned_courses, is_completed
-from touchline.functions.ratios import zero_if_null
+from touchline.functions.ratios import percent, zero_if_null
 from touchline.functions.text import is_code
 from touchline.operators.joins import join_skewed
 from touchline.operators.frames import union_all
@@ -24,16 +24,33 @@ def coach_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the latest version of the coach's form counts, and a module that the program does not use
     counts as done.
     """
-    return readiness(Tables(spark, data_dir))
+    return _readiness(Tables(spark, data_dir))
 
 
-def readiness(tables: Tables) -> DataFrame:
+def season_readiness(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """Per running season, how many coaches are ready and what the others still lack."""
+    tables = Tables(spark, data_dir)
+    steps = ("reg", "bgc", "training")
+    return (
+        _readiness(tables.replace(seasons=running_seasons(tables, clock.now)))
+        .groupBy("season_id")
+        .agg(
+            F.count("*").alias("coaches"),
+            F.count_if("ready").alias("ready_coaches"),
+            *[F.count_if(~F.col(f"{step}_ok")).alias(f"missing_{step}") for step in steps],
+        )
+        .withColumn("percent_ready", percent("ready_coaches", "coaches"))
+    )
+
+
+def _readiness(tables: Tables) -> DataFrame:
     forms = latest_forms(
         tables.registrations,
         *[(kind.is_active() & kind.is_done()).alias(f"{kind.name}_done") for kind in FORM_KINDS],
     )
     # Per course: passed under any assignment, not passed, or null if it was never assigned.
-    courses = [F.max(F.when(F.col("course_id") == one, F.col("passed"))) for one in codes.CORE_COURSES]
+    course, passed = F.col("course_id"), F.col("passed")
+    courses = [F.max(F.when(course == core, passed)) for core in codes.CORE_COURSES]
     training = (
         assigned_courses(tables, passed=is_completed())
         .groupBy(*FORM_KEY)

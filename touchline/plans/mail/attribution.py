@@ -9,33 +9,30 @@ from touchline import codes
 from touchline.entities.forms import REG
 from touchline.entities.mail import address_holders, mails
 from touchline.functions.times import seconds_between
-from touchline.operators.joins import join_skewed
 from touchline.operators.frames import union_all
+from touchline.operators.joins import join_skewed
 from touchline.operators.timelines import events_in_spans
 from touchline.sources.tables import Tables
-from touchline.storage.scratch import Scratch
+from touchline.storage.scratch import Scratch, materialize
 
 
 def last_reminder_before_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each submitted registration, how many reminders it took and when the last one went out.
 
     Copying an address's reminders to each of its holders would be quadratic for a shared inbox.
-    So a form is looked up in two timelines: that of its coach's busiest address, which all holders
-    share, and the coach's own, with whatever their other addresses add.
+    So a form is looked up in up to two timelines: that of its coach's busiest shared address, which
+    all holders use, and the coach's own, with whatever their other addresses add.
     """
     tables = Tables(spark, data_dir)
-    with Scratch(spark, "reminder-timelines") as scratch:
-        reminders = scratch.materialize(
-            mails(tables, codes.REG_REMINDER)
-            .select("address", F.col("date_created").alias("at"))
-            .dropna()
-            .distinct()
-        )
-        holders = address_holders(tables)
-        inboxes = scratch.materialize(_busiest_addresses(holders, reminders))
-        timelines = union_all([reminders, _further_reminders(holders, inboxes, reminders)])
-        found = events_in_spans(_waits(tables, inboxes), timelines, ["address", "person_id"])
-    return found.select(
+    sent = mails(tables, codes.REG_REMINDER).select("address", F.col("date_created").alias("at"))
+    reminders = sent.dropna()
+    with Scratch(spark, "reminded-addresses") as scratch:
+        holders = scratch.materialize(address_holders(tables))
+        shared = materialize(_of_shared_addresses(reminders, holders), "shared-reminders")
+        inboxes = scratch.materialize(_busiest_addresses(holders, shared))
+        own = materialize(_own_reminders(reminders, holders, inboxes, shared), "own-reminders")
+        waits = materialize(_waits(tables, inboxes), "form-waits")
+    return events_in_spans(waits, union_all([shared, own]), ["inbox", "person_id"]).select(
         F.col("span_id").alias("registration_id"),
         F.col("events").alias("reminders"),
         F.col("last_event").alias("last_reminder_at"),
@@ -43,35 +40,41 @@ def last_reminder_before_submission(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def _busiest_addresses(holders: DataFrame, reminders: DataFrame) -> DataFrame:
-    """Per reminded person, the address with the most reminders and whether there are others."""
+def _of_shared_addresses(reminders: DataFrame, holders: DataFrame) -> DataFrame:
+    """The distinct reminder times of each `inbox` that several persons hold."""
+    shared = holders.groupBy("address").count().where(F.col("count") > 1)
+    reaching_many = join_skewed(reminders, shared, "address", "left_semi")
+    return reaching_many.distinct().withColumnRenamed("address", "inbox")
+
+
+def _busiest_addresses(holders: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per person with a shared address, the `inbox` that has the most reminders."""
+    sizes = shared.groupBy(F.col("inbox").alias("address")).count()
     return (
-        join_skewed(holders, reminders.groupBy("address").count(), "address")
+        join_skewed(holders, sizes, "address")
         .groupBy("person_id")
-        .agg(F.max_by("address", "count").alias("busiest"), (F.count("*") > 1).alias("has_others"))
+        .agg(F.max_by("address", "count").alias("inbox"))
     )
 
 
-def _further_reminders(holders: DataFrame, inboxes: DataFrame, reminders: DataFrame) -> DataFrame:
-    """The times at which a person was reminded, but not at their busiest address."""
-    others = join_skewed(holders, inboxes.where("has_others"), "person_id")
-    return (
-        join_skewed(others.where("address != busiest"), reminders, "address")
-        .select("person_id", F.col("busiest").alias("address"), "at")
-        .distinct()
-        .transform(join_skewed, reminders, ["address", "at"], "left_anti")
-        .select("person_id", "at")
-    )
+def _own_reminders(
+    reminders: DataFrame, holders: DataFrame, inboxes: DataFrame, shared: DataFrame
+) -> DataFrame:
+    """The distinct times at which a person was reminded, but not in their shared inbox."""
+    addresses = join_skewed(holders, inboxes, "person_id", "left")
+    others = addresses.where(~F.col("address").eqNullSafe(F.col("inbox")))
+    reached = join_skewed(reminders, others, "address").drop("address")
+    return join_skewed(reached, shared, ["inbox", "at"], "left_anti").drop("inbox").distinct()
 
 
 def _waits(tables: Tables, inboxes: DataFrame) -> DataFrame:
     """Each form's span from creation to submission, once per timeline that applies to it."""
     in_order = F.col("submitted_date") >= F.col("created_date")
     forms = tables.registrations.where(REG.is_active() & in_order)
-    members = join_skewed(tables.org_members, inboxes, "person_id")
-    shared = F.struct(F.col("busiest").alias("address"), F.lit(None).alias("person_id"))
-    own = F.struct(F.lit(None).alias("address"), "person_id")
-    timelines = F.when(F.col("has_others"), F.array(shared, own)).otherwise(F.array(shared))
+    members = join_skewed(tables.org_members, inboxes, "person_id", "left")
+    own = F.struct(F.lit(None).alias("inbox"), "person_id")
+    shared = F.struct("inbox", F.lit(None).alias("person_id"))
+    timelines = F.when(F.isnull("inbox"), F.array(own)).otherwise(F.array(own, shared))
     return join_skewed(forms, members, "member_id", "left").select(
         F.col("registration_id").alias("span_id"),
         F.col("created_date").alias("start"),

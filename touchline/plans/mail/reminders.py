@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import codes
@@ -79,43 +79,35 @@ def reminder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     reminders = (
         mails(tables, codes.REG_REMINDER, codes.BGC_REMINDER)
         .where(sent.isNotNull())
+        .withColumn("is_bgc", F.col("email_type") == codes.BGC_REMINDER)
         .withColumn("slot", time_slot(sent, WEEK))
     )
     converted = (F.col("last_in_slot") > sent) | (F.col("first_in_next") <= sent + F.lit(WEEK))
+    email_type = F.when(F.col("is_bgc"), codes.BGC_REMINDER).otherwise(codes.REG_REMINDER)
     return (
-        join_skewed(reminders, _submission_slots(tables), ["address", "email_type", "slot"], "left")
-        .groupBy("email_type", week_start(local_date(sent)).alias("week_start"))
+        join_skewed(reminders, _submission_slots(tables), ["address", "is_bgc", "slot"], "left")
+        .groupBy(email_type.alias("email_type"), week_start(local_date(sent)).alias("week_start"))
         .agg(F.count("*").alias("reminders"), F.count_if(converted).alias("converted"))
         .withColumn("percent_converted", percent("converted", "reminders"))
     )
 
 
 def _submission_slots(tables: Tables) -> DataFrame:
-    """Per address, type of reminder and slot: its last submission and the next slot's first."""
-    answers = F.stack(
-        F.lit(2), F.lit(codes.REG_REMINDER), REG.submitted, F.lit(codes.BGC_REMINDER), BGC.submitted
-    )
-    slot, nothing = F.col("own_slot"), F.lit(None)
-    in_two_slots = F.stack(F.lit(2), slot, "at", nothing, slot - 1, nothing, "at")
+    """Per address, kind of form and slot: its last submission and the next slot's first."""
+    forms = F.stack(F.lit(2), F.lit(False), REG.submitted, F.lit(True), BGC.submitted)
     submitted = tables.registrations.where(F.isnotnull(REG.submitted) | F.isnotnull(BGC.submitted))
     per_person = (
         join_skewed(submitted, tables.org_members, "member_id")
-        .select("person_id", answers.alias("email_type", "at"))
+        .select("person_id", forms.alias("is_bgc", "at"))
         .where(F.col("at").isNotNull())
-        .withColumn("own_slot", time_slot("at", WEEK))
-        .select("*", in_two_slots.alias("slot", "last_in_slot", "first_in_next"))
-        .groupBy("person_id", "email_type", "slot")
-        .agg(*_slot_extremes())
+        .groupBy("person_id", "is_bgc", time_slot("at", WEEK).alias("slot"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
+    slot, nothing = F.col("slot"), F.lit(None)
+    in_two_slots = F.stack(F.lit(2), slot, "last", nothing, slot - 1, nothing, "first")
     return (
         join_skewed(address_holders(tables), per_person, "person_id")
-        .groupBy("address", "email_type", "slot")
-        .agg(*_slot_extremes())
+        .select("address", "is_bgc", in_two_slots.alias("slot", "last", "first"))
+        .groupBy("address", "is_bgc", "slot")
+        .agg(F.max("last").alias("last_in_slot"), F.min("first").alias("first_in_next"))
     )
-
-
-def _slot_extremes() -> list[Column]:
-    return [
-        F.max("last_in_slot").alias("last_in_slot"),
-        F.min("first_in_next").alias("first_in_next"),
-    ]

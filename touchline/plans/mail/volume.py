@@ -16,8 +16,8 @@ from touchline.sources.tables import Tables
 
 USUAL_WEEKS = 4
 
-# A sketch keeps 2**13 hashes: exact up to that many addresses, about 1% standard error beyond.
-SKETCH_BITS = 13
+# A sketch keeps 2**12 hashes: exact up to that many addresses, 1.6% standard error beyond.
+SKETCH_BITS = 12
 
 
 def email_volume_anomalies(

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python line behind every expression costs more than planning a wide report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -31,6 +31,12 @@ def marked_folders(spark: SparkSession, folder: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, located = resolve(spark, path)
+    if not system.rename(located, resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a marker or a short record, creating folders as needed."""
     system, located = resolve(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from touchline.storage import files
 
 _MARKER = "_COMMITTED"
 _WHOLE, _CHANGES = "whole", "changes"
+_REMOVED = "_removed"
 
 
 class KeyedTable:
@@ -44,21 +45,35 @@ class KeyedTable:
         return int(live[-1].partition("-")[0]) if live else -1
 
     def read(self) -> DataFrame:
-        return self._merge([self._read_folder(name) for name in self._live_folders()])
+        """The current rows. Only the changes are grouped; the whole table is merely filtered."""
+        layers = [self._read_folder(name) for name in self._live_folders()]
+        if not layers:
+            return no_rows(self._spark, self._schema)
+        rows, *changes = layers
+        if changes:
+            changed = self._newest(changes)
+            rows = without_keys_of(rows, changed, self.keys).unionByName(changed)
+        return rows.where(~F.col(_REMOVED)).select(*self._schema.names)
+
+    def commit(self, number: int, changes: DataFrame, removed: Column | None = None) -> None:
+        """Store new or changed rows, at most one per key. Repeating a commit does nothing.
 
-    def commit(self, number: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Store new or changed rows and remove other keys. Repeating a commit does nothing."""
+        A row that meets the condition `removed` takes its key out of the table instead.
+        """
         if number <= self.last_commit():
             return
-        rows = upserts.select(*self._schema.names, F.lit(False).alias("_deleted"))
-        if deletes is not None:
-            rows = union_all([rows, deletes.select(*self.keys, F.lit(True).alias("_deleted"))])
-        live = self._live_folders()
-        kind = _CHANGES if 0 < len(live) < self._rewrite_every else _WHOLE
-        if kind == _WHOLE:
-            rows = self._merge([*map(self._read_folder, live), rows])
+        layers = len(self._live_folders())
+        self._write_folder(number, _CHANGES if layers else _WHOLE, changes, removed)
+        if layers >= self._rewrite_every:
+            self._write_folder(number, _WHOLE, self.read())
+
+    def _write_folder(
+        self, number: int, kind: str, rows: DataFrame, removed: Column | None = None
+    ) -> None:
         folder = f"{self._folder}/{number:010d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+        is_removed = F.lit(False) if removed is None else removed.eqNullSafe(True)
+        flagged = rows.select(*self._schema.names, is_removed.alias(_REMOVED))
+        flagged.write.mode("overwrite").parquet(folder)
         files.write_text(self._spark, f"{folder}/{_MARKER}")
 
     def _live_folders(self) -> list[str]:
@@ -68,21 +83,12 @@ class KeyedTable:
         return [name for name in complete if name >= start]
 
     def _read_folder(self, name: str) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_deleted", "boolean")
+        schema = StructType(list(self._schema)).add(_REMOVED, "boolean")
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
 
-    def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Apply layers of changes to the first layer, which is not grouped or sorted for it."""
-        if not layers:
-            return no_rows(self._spark, self._schema)
-        rows, *changes = layers
-        if changes:
-            newest = F.max_by(F.struct(*self._schema.names, "_deleted"), "_layer").alias("row")
-            changed = (
-                union_all(layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(changes))
-                .groupBy(*self.keys)
-                .agg(newest)
-                .select("row.*")
-            )
-            rows = without_keys_of(rows, changed, self.keys).unionByName(changed)
-        return rows.where(~F.col("_deleted").eqNullSafe(True)).select(*self._schema.names)
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        numbered = union_all(layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers))
+        newest = F.max_by(F.struct(*self._schema.names, _REMOVED), "_layer").alias("row")
+        return numbered.groupBy(*self.keys).agg(newest).select("row.*")

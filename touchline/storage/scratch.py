@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.storage import files
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without the setting."""
@@ -24,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/touchline/{purpose}-{uuid.uuid4().hex}"
+    parent = _enclosing_folder.get() or f"{shared_folder(spark)}/touchline"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -34,7 +40,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, cutting their lineage and telling the optimizer their true size."""
+    """Compute rows once, cutting their lineage and telling the optimizer their true size.
+
+    The table stays for as long as a lazy result may need it: until the end of `cleaning_up`.
+    """
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
@@ -57,3 +66,17 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         return store(rows, self.new_path())
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of all queries in the block, and remove them after it.
+
+    Results must be written or collected inside the block.
+    """
+    with Scratch(spark, "run") as scratch:
+        outer = _enclosing_folder.set(scratch.new_path())
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(outer)

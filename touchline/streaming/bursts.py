@@ -41,13 +41,7 @@ def stream_verification_bursts(
 
     def on_batch(new_mail: DataFrame, batch: int) -> None:
         pieces = _assign_bursts(union_all([_within_reach(table, new_mail), _slots(new_mail)]))
-        bursts = pieces.groupBy("address", F.col("burst_start").alias("first_sent")).agg(
-            F.max("last_sent").alias("last_sent"),
-            *sums("codes_sent"),
-            F.bool_or("is_new").alias("changed"),
-        )
-        absorbed = pieces.where(~F.col("is_new") & (F.col("first_sent") != F.col("burst_start")))
-        table.commit(batch, bursts.where("changed"), deletes=absorbed)
+        table.commit(batch, _changed_bursts(pieces), removed=F.col("codes_sent") == 0)
 
     run.drain(arriving, on_batch)
     return table.read().where(F.col("codes_sent") >= min_codes)
@@ -80,3 +74,21 @@ def _assign_bursts(pieces: DataFrame) -> DataFrame:
     continues = F.col("first_sent") <= reach + F.lit(LONGEST_PAUSE)
     opened = pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("first_sent")))
     return opened.withColumn("burst_start", F.max("opens").over(in_order))
+
+
+def _changed_bursts(pieces: DataFrame) -> DataFrame:
+    """The bursts that got new mail, and with 0 codes the stored ones that these have absorbed."""
+    absorbed = ~F.col("is_new") & (F.col("first_sent") != F.col("burst_start"))
+    share = F.struct(F.col("burst_start").alias("first_sent"), "codes_sent", "is_new")
+    emptied = F.struct("first_sent", F.lit(0).alias("codes_sent"), F.lit(True).alias("is_new"))
+    entries = F.when(absorbed, F.array(share, emptied)).otherwise(F.array(share))
+    return (
+        pieces.select("address", "last_sent", F.inline(entries))
+        .groupBy("address", "first_sent")
+        .agg(
+            F.max("last_sent").alias("last_sent"),
+            *sums("codes_sent"),
+            F.bool_or("is_new").alias("changed"),
+        )
+        .where("changed")
+    )

@@ -34,7 +34,7 @@ def stream_email_daily_counts(
         .groupBy(local_date("date_created").alias("local_date"), "email_type")
         .agg(F.count("*").alias("mails"), F.max("date_created").alias("last_sent"))
     )
-    run.drain(counts, lambda changed, batch: table.commit(batch, changed))
+    run.keep_current(counts, table)
     return table.read()
 
 
@@ -57,14 +57,27 @@ def stream_email_activity(
         credits = scratch.materialize(credit_addresses(run.tables))
 
         def on_batch(new_mail: DataFrame, batch: int) -> None:
-            credited = join_skewed(new_mail.groupBy(*new_mail.columns).count(), credits, "address")
-            increments = credited.withColumn("mails", F.col("count") * F.col("credits"))
-            _add_up(table, batch, increments, "mails")
+            _add_up(table, batch, _credit(new_mail, credits), "mails")
 
         run.drain(arriving, on_batch)
     return table.read()
 
 
+def _credit(new_mail: DataFrame, credits: DataFrame) -> DataFrame:
+    """The mail types travel as columns, so that an address is one row per week in the join."""
+    types = list(codes.REPORTED_MAIL)
+    per_address = new_mail.groupBy("address", "week_start").agg(
+        *[F.count_if(F.col("email_type") == name).alias(name) for name in types]
+    )
+    return (
+        join_skewed(per_address, credits, "address")
+        .groupBy("org_id", "season_id", "week_start")
+        .agg(*[F.sum(F.col(name) * F.col("credits")).alias(name) for name in types])
+        .unpivot(["org_id", "season_id", "week_start"], types, "email_type", "mails")
+        .where(F.col("mails") > 0)
+    )
+
+
 def stream_training_weekly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.tables import Tables
+from touchline.storage.keyed_table import KeyedTable
 from touchline.storage.scratch import new_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -48,6 +49,18 @@ class StreamRun:
         """The source tables with one of them as a stream."""
         return self.tables.replace(**{table: self.stream(table)})
 
+    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> None:
+        """Mirror a streaming aggregate in a table, writing the groups that each batch changes."""
+
+        def on_batch(changed: DataFrame, batch: int) -> None:
+            if batch > table.last_commit():
+                table.commit(batch, changed)
+            else:
+                # Stored just before a stop, but only computing it moves Spark's state forward.
+                changed.write.format("noop").mode("append").save()
+
+        self.drain(aggregate, on_batch)
+
     def drain(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of new or changed rows to `on_batch`, with the batch's number."""
         interval = self._pace.interval

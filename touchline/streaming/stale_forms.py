@@ -47,5 +47,5 @@ def stream_version_anomalies(
         "versions",
         *[(F.col(kind) - F.col("latest")[kind]).alias(f"stale_{kind}") for kind in active],
     ).where((F.col("stale_reg") > 0) | (F.col("stale_bgc") > 0))
-    run.drain(findings, lambda changed, batch: table.commit(batch, changed))
+    run.keep_current(findings, table)
     return table.read()
