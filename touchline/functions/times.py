@@ -26,7 +26,7 @@ def _column(value: Column | str) -> Column:
 
 def instant(moment: datetime) -> Column:
     """A literal UTC time that can be compared with the source columns and pushed into a scan."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def within(time: Column | str, window: ReportWindow) -> Column:

@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def numbered_columns(rows: DataFrame) -> DataFrame:
+    """The same rows under plain, unique column names. A report's headings need be neither."""
+    return rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

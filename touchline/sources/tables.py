@@ -46,7 +46,9 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has now and that are added to it later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default a file is skipped if it was written a week before the newest, as a restored
+        # or copied one may well have been.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source rejects the path of a single file, but accepts a pattern that matches one.

@@ -37,6 +37,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short UTF-8 file."""
+    system, located = resolve(spark, path)
+    stream = system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a marker or a short record, creating folders as needed."""
     system, located = resolve(spark, path)
