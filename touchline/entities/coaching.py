@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from touchline import codes
 from touchline.functions.text import is_code
-from touchline.operators.joins import join_skewed
+from touchline.operators.joins import count_copies, join_skewed
 from touchline.sources.tables import Tables
 
 
+def memberships(tables: Tables) -> DataFrame:
+    """The members that name their organization."""
+    return tables.org_members.where(F.col("org_id").isNotNull())
+
+
 def undeleted_roles(tables: Tables) -> DataFrame:
     return tables.person_object_roles.where(F.col("deleted_flag") == 0)
 
@@ -38,7 +43,11 @@ def associations(tables: Tables) -> DataFrame:
     return join_skewed(coach_roles(tables), division_seasons(tables), "division_id")
 
 
+def member_roles(tables: Tables) -> DataFrame:
+    """How many coach `roles` each `member_id` holds in each `division_id`."""
+    return count_copies(coach_roles(tables).select("member_id", "division_id").dropna(), "roles")
+
+
 def member_associations(tables: Tables) -> DataFrame:
-    """`member_id` and `season_id` of every association that names a member."""
-    named = associations(tables).where(F.col("member_id").isNotNull())
-    return named.select("member_id", "season_id")
+    """The `member_roles` in divisions of an existing season, with that `season_id`."""
+    return join_skewed(member_roles(tables), division_seasons(tables), "division_id")

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import codes
-from touchline.clock import start_of_day
-from touchline.entities.coaching import member_associations
+from touchline.clock import ReportWindow, start_of_day
+from touchline.entities.coaching import division_seasons, member_roles, memberships
 from touchline.functions.text import as_code, folded, is_code
-from touchline.functions.times import each_date, instant, local_date
+from touchline.functions.times import DAY, each_date, local_date, within
 from touchline.operators.frames import one_row_each
-from touchline.operators.joins import join_skewed
-from touchline.operators.tallies import sums
+from touchline.operators.joins import count_copies, join_skewed
+from touchline.operators.tallies import sums, weighted_sums
 from touchline.sources.tables import Tables
 
 
-def mails(tables: Tables, *email_types: str) -> DataFrame:
-    """`email_type`, `address` and `date_created`, normalized, of the given types or of all mail."""
+def mails(tables: Tables, *email_types: str, window: ReportWindow | None = None) -> DataFrame:
+    """The normalized `email_type`, `address` and `date_created` of all mail, or of some of it."""
     logs = tables.email_logs
+    if window:
+        logs = logs.where(within("date_created", window))
     if email_types:
         logs = logs.where(is_code("email_type", *email_types))
     return logs.select(
@@ -53,47 +55,37 @@ def is_deliverable() -> Column:
     return is_active_primary() & (F.rtrim("contact_value") != "")
 
 
-def coaching_seats(tables: Tables, roles: DataFrame | None = None) -> DataFrame:
-    """How many roles (`seats`) each `person_id` holds per `org_id` and `season_id`.
-
-    The organization is the membership's, which need not be the one that runs the season. `roles`
-    has `member_id` and `season_id` and defaults to all associations.
-    """
-    roles = member_associations(tables) if roles is None else roles
-    members = tables.org_members.where(F.col("org_id").isNotNull())
-    return (
-        join_skewed(roles, members, "member_id")
-        .groupBy("person_id", "org_id", "season_id")
-        .agg(F.count("*").alias("seats"))
-    )
-
-
 def credit_addresses(tables: Tables, addresses: DataFrame | None = None) -> DataFrame:
     """How many times (`credits`) one mail to an `address` counts for an `org_id` and `season_id`.
 
+    It counts once for every contact row with the address and every association of that row's
+    person. The organization is the membership's, which need not be the one that runs the season.
+
     `addresses` restricts the work to the values of its unique `address` column; its other columns
     are passed through.
     """
-    contacts = email_contacts(tables).select("address", "person_id")
+    holders = count_copies(email_contacts(tables).select("address", "person_id"), "contact_rows")
+    of_address = ["address"]
     if addresses is not None:
-        contacts = join_skewed(contacts, addresses, "address")
-    of_address = [name for name in contacts.columns if name != "person_id"]
-    holders = contacts.groupBy(*of_address, "person_id").agg(F.count("*").alias("contact_rows"))
+        holders, of_address = join_skewed(holders, addresses, "address"), addresses.columns
+    per_person = (
+        join_skewed(member_roles(tables), memberships(tables), "member_id")
+        .transform(join_skewed, division_seasons(tables), "division_id")
+        .groupBy("person_id", "org_id", "season_id")
+        .agg(F.sum("roles").alias("credits"))
+    )
     return (
-        join_skewed(holders, coaching_seats(tables), "person_id")
+        join_skewed(holders, per_person, "person_id")
         .groupBy(*of_address, "org_id", "season_id")
-        .agg(F.sum(F.col("contact_rows") * F.col("seats")).alias("credits"))
+        .agg(*weighted_sums(["credits"], "contact_rows"))
     )
 
 
 def daily_mail_volume(tables: Tables, first: date, last: date) -> DataFrame:
     """The number of `mails` of each reported `email_type` on every `local_date`, 0 if none."""
-    sent = F.col("date_created")
-    begin, end = start_of_day(first), start_of_day(last + timedelta(days=1))
-    logged = (
-        mails(tables, *codes.REPORTED_MAIL)
-        .where((sent >= instant(begin)) & (sent < instant(end)))
-        .select("email_type", local_date(sent).alias("local_date"), F.lit(1).alias("mails"))
+    days = ReportWindow(start_of_day(first), start_of_day(last + DAY) - timedelta.resolution)
+    logged = mails(tables, *codes.REPORTED_MAIL, window=days).select(
+        "email_type", local_date("date_created").alias("local_date"), F.lit(1).alias("mails")
     )
     calendar = one_row_each(tables.spark, "email_type", codes.REPORTED_MAIL).select(
         "email_type", each_date(first, last).alias("local_date"), F.lit(0).alias("mails")

@@ -25,7 +25,8 @@ def join_skewed(
     gives the join a partitioning of its own and does not change its result. It comes first because
     sorting by a number is also cheaper than by a long text.
 
-    An inner join can be split on either side; left, semi and anti joins only on the left.
+    An inner join can be split on either side; left, semi and anti joins only on the left. A side
+    whose rows may all be identical should go through `count_copies` first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     tag = F.hash(*keys)
@@ -33,6 +34,15 @@ def join_skewed(
     return left.join(right, [_OWN_SHUFFLE, *keys], how).drop(_OWN_SHUFFLE)
 
 
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies in a new column.
+
+    Spark finds hot keys by their shuffled bytes. Identical rows compress to almost nothing, so a
+    great many of them would reach one task unnoticed.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A one-to-many left join in which one parent may have a large share of the children.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +19,16 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def weighted_sums(names: Iterable[str], weight: str) -> list[Column]:
+    """Like `sums`, where each row stands for as many rows as its `weight` column says."""
+    return [F.sum(F.col(name) * F.col(weight)).alias(name) for name in names]
+
+
+def sum_where(condition: Column, amount: str) -> Column:
+    """Aggregate: the total amount of the rows that meet the condition, 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 @dataclass(frozen=True)
 class Kpi:
     """A count of events in three columns: all so far, those in the window, and their share."""

@@ -23,7 +23,7 @@ from touchline.functions.times import (
     within,
 )
 from touchline.operators.joins import join_skewed
-from touchline.operators.tallies import daily_levels, sums
+from touchline.operators.tallies import daily_levels, sum_where, sums
 from touchline.sources.tables import Tables
 
 
@@ -33,7 +33,7 @@ def window_only_totals(
     """Each season's associations, submissions and completions of the report week alone."""
     events = count_events(Tables(spark, data_dir), lambda at: within(at, clock.window))
     return events.groupBy("season_id", "program_id").agg(
-        *[F.sum(_of_metric(metric, F.col("events"))).alias(metric) for metric in METRICS]
+        *[sum_where(F.col("metric") == metric, "events").alias(metric) for metric in METRICS]
     )
 
 
@@ -49,7 +49,7 @@ def day_over_day_change(
         events.groupBy("season_id", "metric")
         .agg(
             F.sum("events").alias("current_total"),
-            F.sum(F.when(F.col("earlier"), F.col("events")).otherwise(0)).alias("previous_total"),
+            sum_where(F.col("earlier"), "events").alias("previous_total"),
         )
         .withColumn("day_change", F.col("current_total") - F.col("previous_total"))
         .withColumn("percent_change", percent("day_change", "previous_total", precision=18))
@@ -104,7 +104,7 @@ def volume_history(tables: Tables, report_dates: Sequence[date]) -> DataFrame:
         F.lit(2), "enters", "events", "events", "leaves", F.lit(0).cast("bigint"), -F.col("events")
     )
     counts = {
-        f"{count}_{metric}": _of_metric(metric, F.col(count))
+        f"{count}_{metric}": F.when(F.col("metric") == metric, F.col(count)).otherwise(0)
         for metric in METRICS
         for count in ("cumulative", "new")
     }
@@ -125,7 +125,3 @@ def volume_history(tables: Tables, report_dates: Sequence[date]) -> DataFrame:
             *counts,
         )
     )
-
-
-def _of_metric(metric: str, amount: Column) -> Column:
-    return F.when(F.col("metric") == metric, amount).otherwise(0)

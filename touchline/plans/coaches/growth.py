@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.entities.coaching import associations, member_associations
+from touchline.entities.coaching import associations, member_roles
 from touchline.entities.seasons import is_real_season
 from touchline.functions.ratios import percent
 from touchline.functions.times import WEEK, local_date
@@ -51,9 +51,10 @@ def coach_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(pair.alias("pair"), F.explode(F.array("season_id", "next_season_id")))
         .toDF("pair", "season_id")
     )
+    divisions = join_skewed(tables.divisions, season_pairs, "season_id")
     in_first = F.col("season_id") == F.col("pair.season_id")
     return (
-        join_skewed(member_associations(tables), season_pairs, "season_id")
+        join_skewed(member_roles(tables), divisions, "division_id")
         .select("pair.*", "member_id", in_first.alias("in_first"))
         .groupBy("season_id", "program_id", "next_season_id", "member_id")
         .agg(F.bool_or("in_first").alias("coached"), F.bool_or(~F.col("in_first")).alias("returned"))

@@ -58,6 +58,7 @@ def _readiness(tables: Tables) -> DataFrame:
     )
     coaches = (
         member_associations(tables)
+        .select(*FORM_KEY)
         .distinct()
         .join(forms, list(FORM_KEY), "left")
         .join(training, list(FORM_KEY), "left")
@@ -79,19 +80,16 @@ def _satisfied(module_flag: str, done: str) -> Column:
 def coach_form_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coaches without an active form in their season, and active forms of members not coaching."""
     tables = Tables(spark, data_dir)
-    active = keyed_registrations(tables.registrations).where(REG.is_active()).select(*FORM_KEY)
-    forms = join_skewed(active, tables.seasons.select("season_id"), "season_id", "left_semi")
-    both_sides = union_all(
-        [member_associations(tables).withColumn("role", F.lit(1)), forms.withColumn("form", F.lit(1))]
-    )
-    counts = both_sides.groupBy(*FORM_KEY).agg(
-        F.count("role").alias("role_count"), F.count("form").alias("form_count")
+    active = keyed_registrations(tables.registrations).where(REG.is_active())
+    counts = (
+        union_all([member_associations(tables), active.select(*FORM_KEY, F.lit(1).alias("form"))])
+        .groupBy(*FORM_KEY)
+        .agg(zero_if_null(F.sum("roles")).alias("role_count"), F.count("form").alias("form_count"))
     )
     no_form, no_role = F.col("form_count") == 0, F.col("role_count") == 0
     finding = F.when(no_form, "coach_without_form").otherwise("form_without_coach")
-    return counts.where(no_form | no_role).select(
-        *FORM_KEY, finding.alias("finding"), "role_count", "form_count"
-    )
+    one_sided = join_skewed(counts.where(no_form | no_role), tables.seasons, "season_id", "left_semi")
+    return one_sided.select(*FORM_KEY, finding.alias("finding"), "role_count", "form_count")
 
 
 def division_staffing_gaps(

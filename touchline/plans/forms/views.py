@@ -12,8 +12,8 @@ from touchline.entities.forms import BGC, FORM_KEY, FORM_KINDS, REG, VERSION_ORD
 from touchline.entities.seasons import is_real_season
 from touchline.functions.text import folded
 from touchline.functions.times import DAY, instant
-from touchline.operators.joins import join_skewed
-from touchline.operators.tallies import sums
+from touchline.operators.joins import count_copies, join_skewed
+from touchline.operators.tallies import sums, weighted_sums
 from touchline.plans.forms.requirement import forms_requirement
 from touchline.sources.tables import Tables
 
@@ -110,10 +110,11 @@ def forms_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_member = join_skewed(tables.org_members, per_person, "person_id")
     names = ("program_name", "season_short_name", "org_name")
+    forms = tables.registrations.where(is_real_season()).select(*FORM_KEY, "program_id")
     return (
-        join_skewed(tables.registrations.where(is_real_season()), per_member, "member_id")
+        join_skewed(count_copies(forms, "versions"), per_member, "member_id")
         .groupBy("program_id", "season_id")
-        .agg(*sums("form_count"))
+        .agg(*weighted_sums(["form_count"], "versions"))
         .join(tables.programs, "program_id")
         .join(tables.seasons.drop("program_id"), "season_id")
         .groupBy(*[folded(name).alias(name) for name in names])

@@ -25,8 +25,8 @@ def last_reminder_before_submission(spark: SparkSession, data_dir: str) -> DataF
     """
     tables = Tables(spark, data_dir)
     sent = mails(tables, codes.REG_REMINDER).select("address", F.col("date_created").alias("at"))
-    reminders = sent.dropna()
     with Scratch(spark, "reminded-addresses") as scratch:
+        reminders = scratch.materialize(sent.dropna().distinct())
         holders = scratch.materialize(address_holders(tables))
         shared = materialize(_of_shared_addresses(reminders, holders), "shared-reminders")
         inboxes = scratch.materialize(_busiest_addresses(holders, shared))
@@ -41,10 +41,10 @@ def last_reminder_before_submission(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _of_shared_addresses(reminders: DataFrame, holders: DataFrame) -> DataFrame:
-    """The distinct reminder times of each `inbox` that several persons hold."""
+    """The reminder times of each `inbox` that several persons hold."""
     shared = holders.groupBy("address").count().where(F.col("count") > 1)
     reaching_many = join_skewed(reminders, shared, "address", "left_semi")
-    return reaching_many.distinct().withColumnRenamed("address", "inbox")
+    return reaching_many.withColumnRenamed("address", "inbox")
 
 
 def _busiest_addresses(holders: DataFrame, shared: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from touchline import codes
 from touchline.clock import DEFAULT_CLOCK, Clock
 from touchline.entities.mail import credit_addresses, email_contacts, is_deliverable, mails
 from touchline.functions.text import folded
-from touchline.functions.times import within
-from touchline.operators.joins import join_skewed
+from touchline.operators.joins import count_copies, join_skewed
 from touchline.operators.frames import union_all
 from touchline.sources.tables import Tables
 
@@ -20,14 +19,9 @@ def email_overcount_audit(
 ) -> DataFrame:
     """The activity report's mail counts beside the mails really sent and their recipients."""
     tables = Tables(spark, data_dir)
-    per_address = (
-        mails(tables, *codes.REPORTED_MAIL)
-        .where(within("date_created", clock.window))
-        .groupBy("address")
-        .agg(F.count("*").alias("mails"))
-    )
+    sent = mails(tables, *codes.REPORTED_MAIL, window=clock.window)
     return (
-        credit_addresses(tables, per_address)
+        credit_addresses(tables, count_copies(sent.select("address"), "mails"))
         .groupBy("org_id", "season_id")
         .agg(
             F.sum(F.col("mails") * F.col("credits")).alias("reported_mails"),

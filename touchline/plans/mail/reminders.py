@@ -11,8 +11,9 @@ from touchline.entities.forms import BGC, REG, active_forms, latest_forms
 from touchline.entities.mail import address_holders, email_contacts, is_deliverable, mails
 from touchline.entities.seasons import running_seasons
 from touchline.functions.ratios import percent
-from touchline.functions.times import WEEK, local_date, local_time, time_slot, week_start, within
-from touchline.operators.joins import join_skewed
+from touchline.functions.times import WEEK, local_date, local_time, time_slot, week_start
+from touchline.operators.joins import count_copies, join_skewed
+from touchline.operators.tallies import sum_where, sums
 from touchline.sources.tables import Tables
 
 
@@ -32,17 +33,17 @@ def reminder_due_list(
     due = join_skewed(due, tables.org_members.dropna(subset="person_id"), "member_id")
 
     reminded_addresses = (
-        mails(tables, codes.REG_REMINDER)
-        .where(within("date_created", clock.window))
+        mails(tables, codes.REG_REMINDER, window=clock.window)
         .select("address", F.lit(True).alias("reminded"))
         .distinct()
     )
+    contacts = email_contacts(tables).select("person_id", "address", is_deliverable().alias("usable"))
     inboxes = (
-        join_skewed(email_contacts(tables), reminded_addresses, "address", "left")
+        join_skewed(contacts.distinct(), reminded_addresses, "address", "left")
         .groupBy("person_id")
         .agg(
             F.max("reminded").alias("reminded"),
-            F.min(F.when(is_deliverable(), F.col("address"))).alias("send_to"),
+            F.min(F.when(F.col("usable"), F.col("address"))).alias("send_to"),
         )
     )
     return (
@@ -79,7 +80,8 @@ def reminder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     reminders = (
         mails(tables, codes.REG_REMINDER, codes.BGC_REMINDER)
         .where(sent.isNotNull())
-        .withColumn("is_bgc", F.col("email_type") == codes.BGC_REMINDER)
+        .select("address", sent, (F.col("email_type") == codes.BGC_REMINDER).alias("is_bgc"))
+        .transform(count_copies, "reminders")
         .withColumn("slot", time_slot(sent, WEEK))
     )
     converted = (F.col("last_in_slot") > sent) | (F.col("first_in_next") <= sent + F.lit(WEEK))
@@ -87,7 +89,7 @@ def reminder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         join_skewed(reminders, _submission_slots(tables), ["address", "is_bgc", "slot"], "left")
         .groupBy(email_type.alias("email_type"), week_start(local_date(sent)).alias("week_start"))
-        .agg(F.count("*").alias("reminders"), F.count_if(converted).alias("converted"))
+        .agg(*sums("reminders"), sum_where(converted, "reminders").alias("converted"))
         .withColumn("percent_converted", percent("converted", "reminders"))
     )
 

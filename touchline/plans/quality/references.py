@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.entities.coaching import is_coach_role
 from touchline.operators.frames import one_row_each, union_all
+from touchline.operators.tallies import sum_where
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.tables import Tables
 
@@ -46,8 +47,8 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     orphan = F.col("id").isNotNull() & (F.col("parents") == 0)
     return ids.groupBy("link_name").agg(
         F.sum("rows").alias("child_rows"),
-        _rows_where(F.col("id").isNull()).alias("null_rows"),
-        _rows_where(orphan).alias("orphan_rows"),
+        sum_where(F.isnull("id"), "rows").alias("null_rows"),
+        sum_where(orphan, "rows").alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_ids"),
     )
 
@@ -63,7 +64,7 @@ def season_program_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("season_id", "program_id")
         .agg(
             F.sum("rows").alias("forms"),
-            _rows_where(mismatched).alias("mismatched_forms"),
+            sum_where(mismatched, "rows").alias("mismatched_forms"),
             F.count("*").alias("programs_named"),
         )
         .where(F.col("mismatched_forms") > 0)
@@ -83,7 +84,3 @@ def _parent_ids(tables: Tables, parent: str, link_name: str) -> DataFrame:
     return tables[parent].select(
         F.lit(link_name).alias("link_name"), F.col(key).alias("id"), F.lit(True).alias("in_parent")
     )
-
-
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("rows")).otherwise(0))

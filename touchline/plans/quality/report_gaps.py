@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.clock import DEFAULT_CLOCK, Clock
-from touchline.entities.coaching import associations, coach_roles, division_seasons
-from touchline.functions.text import folded
+from touchline.entities.coaching import coach_roles, division_seasons, member_roles
+from touchline.functions.text import as_code
 from touchline.operators.joins import join_skewed
 from touchline.plans.activity.directors import director_contacts
 from touchline.plans.activity.form_kpis import FORM_FIGURES, form_counts
@@ -86,7 +86,7 @@ def repeated_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = (
         coach_roles(tables)
         .where(F.col("person_id").isNotNull())
-        .groupBy("division_id", "person_id", F.upper(folded("role_id")).alias("role_id"))
+        .groupBy("division_id", "person_id", as_code("role_id").alias("role_id"))
         .agg(F.count("*").alias("roles"), F.min("person_object_role_id").alias("first_role_id"))
         .where(F.col("roles") > 1)
     )
@@ -103,9 +103,10 @@ def visiting_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     members = tables.org_members.select("member_id", F.col("org_id").alias("member_org_id"))
     hosts = tables.seasons.join(tables.programs, "program_id").select("season_id", "org_id")
-    roles = join_skewed(join_skewed(associations(tables), members, "member_id"), hosts, "season_id")
     return (
-        roles.where(F.col("member_org_id") != F.col("org_id"))
+        join_skewed(member_roles(tables), members, "member_id")
+        .transform(join_skewed, join_skewed(tables.divisions, hosts, "season_id"), "division_id")
+        .where(F.col("member_org_id") != F.col("org_id"))
         .groupBy("season_id", "org_id", "member_org_id")
-        .agg(F.count("*").alias("associations"), F.count_distinct("member_id").alias("coaches"))
+        .agg(F.sum("roles").alias("associations"), F.count_distinct("member_id").alias("coaches"))
     )

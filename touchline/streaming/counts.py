@@ -10,8 +10,8 @@ from touchline.entities.mail import credit_addresses, mails
 from touchline.entities.training import completions
 from touchline.functions.times import each_report_date_covering, local_date, week_start
 from touchline.operators.frames import union_all
-from touchline.operators.joins import join_skewed
-from touchline.operators.tallies import sums
+from touchline.operators.joins import count_copies, join_skewed
+from touchline.operators.tallies import sums, weighted_sums
 from touchline.sources.schemas import COUNT, DATE, ID, TEXT, TIME, record
 from touchline.storage.keyed_table import KeyedTable
 from touchline.storage.scratch import Scratch
@@ -72,7 +72,7 @@ def _credit(new_mail: DataFrame, credits: DataFrame) -> DataFrame:
     return (
         join_skewed(per_address, credits, "address")
         .groupBy("org_id", "season_id", "week_start")
-        .agg(*[F.sum(F.col(name) * F.col("credits")).alias(name) for name in types])
+        .agg(*weighted_sums(types, "credits"))
         .unpivot(["org_id", "season_id", "week_start"], types, "email_type", "mails")
         .where(F.col("mails") > 0)
     )
@@ -90,9 +90,10 @@ def stream_training_weekly(
 
     def on_batch(completed: DataFrame, batch: int) -> None:
         increments = (
-            join_skewed(completed, run.tables.season_assignments, "season_assign_id")
+            count_copies(completed, "completions")
+            .join(run.tables.season_assignments, "season_assign_id")
             .groupBy("season_id", "day")
-            .agg(F.count("*").alias("completions"))
+            .agg(*sums("completions"))
             .join(run.tables.seasons, "season_id")
             .join(run.tables.programs, "program_id")
             .withColumn("report_date", each_report_date_covering("day"))
