@@ -5,10 +5,9 @@ import os
 import pytest
 
 from tests.support.odd_tables import odd_tables
-from tests.support.sessions import settings
+from tests.support.settings import STRAINED
 from tests.support.tables import write_tables
-from touchline.operators.ordered import HOT_GROUP_ROWS
-from touchline.session import build_session
+from touchline.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,17 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained(spark):
-    """A session that treats tiny tables like huge ones, in a zone with other clock changes."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            HOT_GROUP_ROWS: "6",
-        },
-    ):
+    with temporary_settings(spark, STRAINED):
         yield spark
 
 

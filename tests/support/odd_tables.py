@@ -41,7 +41,8 @@ TEXTS = [
     "Ana", "ana  ", " Ana", "Ána", "ÁNA", "Lee", "Le", "", " ", "null", 'a "b", c', "line\nbreak",
     "return\r\nfeed", "back\\slash\\", '\\"', "#hash", "岚 🙂", "long " * 80,
 ]
-ADDRESSES = [*[f"coach{n}@example.org" for n in range(14)], "zoé@example.org", " pad@example.org", ""]
+ADDRESSES = [f"coach{n}@example.org" for n in range(14)]
+ADDRESSES += ["zoé@example.org", " pad@example.org", ""]
 STATUSES = [*codes.DONE_STATUSES, "Required", "Not_Started", "In_Progress", " Provided"]
 
 PROGRAMS = [1, 2, 3, 4, 5, 6, 7, 2**40, LARGEST]
@@ -77,10 +78,12 @@ class _Dice(random.Random):
             for field in SCHEMAS[table]
         }
 
-    def with_repeats(self, rows):
-        rows = rows + self.sample(rows, len(rows) // 8)
+    def shuffled(self, rows):
         return self.sample(rows, len(rows))
 
+    def with_repeats(self, rows):
+        return self.shuffled(rows + self.sample(rows, len(rows) // 8))
+
     def _of_type(self, kind):
         if kind == TIME:
             return self.time()
@@ -149,7 +152,9 @@ def _people(dice):
         )
 
     accounts = [
-        dice.row("accounts", person_id=dice.id_in(PERSONS), login_user_name=dice.spelling(ADDRESSES))
+        dice.row(
+            "accounts", person_id=dice.id_in(PERSONS), login_user_name=dice.spelling(ADDRESSES)
+        )
         for _ in range(30)
     ]
     members = [
@@ -196,8 +201,8 @@ def _activity(dice, seasons):
         )
 
     assignments = [
-        {"season_assign_id": key, "season_id": dice.id_in(SEASONS), "member_id": dice.id_in(MEMBERS)}
-        for key in ASSIGNMENTS
+        {"season_assign_id": n, "season_id": dice.id_in(SEASONS), "member_id": dice.id_in(MEMBERS)}
+        for n in ASSIGNMENTS
     ]
     classes = [
         dice.row(
@@ -217,7 +222,7 @@ def _activity(dice, seasons):
         for _ in range(1200)
     ]
     return {
-        "registrations": [registration(key) for key in dice.sample(REGISTRATIONS, len(REGISTRATIONS))],
+        "registrations": [registration(key) for key in dice.shuffled(REGISTRATIONS)],
         "season_assignments": assignments,
         "coach_classes": dice.with_repeats(classes),
         "email_logs": dice.with_repeats(mails),

@@ -1,8 +1,7 @@
-"""Changing how the session and the file system behave for a while."""
+"""Stopping a job at its most awkward moment."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from unittest import mock
 
 from touchline.storage import files
@@ -12,21 +11,6 @@ class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def stopping_before_marker(containing=""):
     """Stop a job between writing its rows and writing a marker whose path contains the text."""
     write_text = files.write_text

@@ -35,7 +35,7 @@ def coach_roles(tables: Tables) -> DataFrame:
 
 def division_seasons(tables: Tables) -> DataFrame:
     """`division_id` and `season_id` of the divisions whose season exists."""
-    return join_skewed(tables.divisions, tables.seasons.select("season_id"), "season_id", "semi")
+    return join_skewed(tables.divisions, tables.seasons, "season_id", "left_semi")
 
 
 def associations(tables: Tables) -> DataFrame:

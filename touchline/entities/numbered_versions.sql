@@ -12,6 +12,7 @@ FROM (
     SELECT *, row_number() OVER form AS rn, first_value(registration_id) OVER form AS latest_id
     FROM registrations
     WINDOW form AS (
-        PARTITION BY member_id, season_id ORDER BY last_modified_date DESC NULLS LAST, registration_id DESC
+        PARTITION BY member_id, season_id
+        ORDER BY last_modified_date DESC NULLS LAST, registration_id DESC
     )
 )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline import codes
 from touchline.functions.times import instant
+from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
 
 
@@ -17,6 +18,16 @@ def running_seasons(tables: Tables, now: datetime) -> DataFrame:
     return tables.seasons.where(F.col("default_end_date") >= instant(now))
 
 
+def with_season_program(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the columns of the program that runs each row's season. Rows without one are dropped.
+
+    Spark knows how small each of the two tables is, but would take their join for a large table
+    and shuffle the rows to meet it.
+    """
+    in_program = join_skewed(rows, tables.seasons.select("season_id", "program_id"), "season_id")
+    return join_skewed(in_program, tables.programs, "program_id")
+
+
 def activation_status(now: datetime) -> Column:
     """How the forms report shows a season. One without an end date has not expired."""
     return F.when(F.col("default_end_date") < instant(now), "EXPIRED").otherwise("Active")

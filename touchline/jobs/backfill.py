@@ -41,7 +41,7 @@ def daily_volume_backfill(
     """Store each season's counts for every report date from `first_date` on, and return them.
 
     Each date is a folder with a marker that is written last. A run computes only the dates without
-    one and those in `redo`, all from a single scan, so a stopped run is resumed by starting it again.
+    one and those in `redo`, all from one scan, so a stopped run is resumed by starting it again.
     """
     output_dir = output_dir or new_folder(spark, "backfill")
     days = (clock.report_date - first_date).days + 1

@@ -54,7 +54,9 @@ def _rules() -> dict[str, Column]:
         "missing_time": [F.isnull(time) for time in ("created_date", "last_modified_date")],
         "bad_flag": [F.isnull(kind.flag) | ~F.col(kind.flag).isin(0, 1) for kind in FORM_KINDS],
         "missing_status": [kind.is_active() & F.isnull(kind.status) for kind in FORM_KINDS],
-        "submitted_but_open": [F.isnotnull(kind.submitted) & ~kind.is_done() for kind in FORM_KINDS],
+        "submitted_but_open": [
+            F.isnotnull(kind.submitted) & ~kind.is_done() for kind in FORM_KINDS
+        ],
     }
     return {rule: reduce(or_, ways) for rule, ways in rules.items()}
 

@@ -21,8 +21,8 @@ def email_volume_forecast(
 
     Only days before that week are learned from, so a past report date shows how the forecast fared
     and a date a week ahead gives a true forecast. Batches follow a weekly rhythm: a day's forecast
-    is its weekday's mean over eight weeks, scaled by how far the most recent days ran above or below
-    their own weekday's mean.
+    is its weekday's mean over eight weeks, scaled by how far the most recent days ran above or
+    below their own weekday's mean.
     """
     week_begins = clock.report_date - WEEK
     volume = daily_mail_volume(
@@ -33,7 +33,8 @@ def email_volume_forecast(
     same_type = Window.partitionBy("email_type")
     same_weekday = Window.partitionBy("email_type", F.dayofweek("local_date"))
     weight = F.when(age > 0, F.pow(0.5, age / HALF_LIFE_DAYS))
-    level = F.try_divide(F.sum(weight * mails).over(same_type), F.sum(weight * usual).over(same_type))
+    recent, expected = (F.sum(weight * count).over(same_type) for count in (mails, usual))
+    level = F.try_divide(recent, expected)
     return (
         volume.withColumn("usual", F.avg(F.when(age > 0, mails)).over(same_weekday))
         .withColumn("forecast_mails", F.coalesce(level * usual, F.lit(0.0)))

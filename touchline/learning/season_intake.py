@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.entities.coaching import coach_roles
 from touchline.entities.seasons import is_real_season
 from touchline.functions.times import WEEK, instant
-from touchline.operators.joins import join_skewed
+from touchline.operators.joins import count_copies, join_skewed
 from touchline.sources.tables import Tables
 from touchline.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ def _intake(tables: Tables) -> DataFrame:
         .groupBy("season_id", "activation_date")
         .agg(F.count_if(is_early).alias("early_associations"), F.count_if(~is_early).alias("later"))
         .where(F.col("early_associations") > 0)
-        .join(tables.divisions.groupBy("season_id").agg(F.count("*").alias("divisions")), "season_id")
+        .join(count_copies(tables.divisions.select("season_id"), "divisions"), "season_id")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import join_skewed
+from touchline.storage.scratch import materialize
 
 _BUCKET_BITS = 12
 
@@ -28,7 +29,8 @@ def exact_summary(
         F.shiftright(value, _BUCKET_BITS).alias("bucket"),
         F.col(value).alias("value"),
     )
-    targets = _locate_positions(values, quantiles)
+    # Stored, so that Spark knows how few they are before it decides to shuffle the values.
+    targets = materialize(_locate_positions(values, quantiles), "quantile-buckets")
     candidates = (
         join_skewed(values, targets, ["group", "bucket"])
         .groupBy("group", "quantile", "value")

@@ -10,7 +10,8 @@ SELECT season_id, course_id,
        count(*) AS assigned,
        count(*) FILTER (passed) AS completed,
        assigned - completed AS outstanding,
-       ((20000 * completed + assigned) // (2 * assigned) * 0.01)::DECIMAL(10, 2) AS percent_completed,
+       ((20000 * completed + assigned) // (2 * assigned) * 0.01)::DECIMAL(10, 2)
+           AS percent_completed,
        ((20000 * outstanding + assigned) // (2 * assigned) * 0.01)::DECIMAL(10, 2)
            AS percent_outstanding
 FROM classes

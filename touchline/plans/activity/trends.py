@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.clock import DEFAULT_CLOCK, Clock, start_of_day
 from touchline.entities.coaching import associations
 from touchline.entities.events import METRICS, count_events
+from touchline.entities.seasons import with_season_program
 from touchline.functions.ratios import percent
 from touchline.functions.times import (
     DAY,
@@ -22,7 +23,6 @@ from touchline.functions.times import (
     utc_time,
     within,
 )
-from touchline.operators.joins import join_skewed
 from touchline.operators.tallies import daily_levels, sum_where, sums
 from touchline.sources.tables import Tables
 
@@ -60,11 +60,10 @@ def volume_rollup(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLO
     """Associations and distinct coaches by program, organization and league, with a grand total."""
     tables = Tables(spark, data_dir)
     levels = ("league_id", "org_id", "program_id")
-    hierarchy = tables.seasons.join(tables.programs, "program_id").select("season_id", *levels)
     so_far = associations(tables).where(F.col("date_created") <= instant(clock.window.end))
     # One row per coach and program, before the rollup makes a copy of every row for each level.
     per_coach = (
-        join_skewed(so_far, hierarchy, "season_id")
+        with_season_program(so_far, tables)
         .groupBy(*levels, "person_id")
         .agg(
             F.count("*").alias("associations"),

@@ -1,6 +1,7 @@
 WITH aged AS (
     SELECT org_id, form_kind,
-           (epoch_us(TIMESTAMP '2026-01-11 05:00:00') - epoch_us(created_date)) // 86400000000 AS days
+           (epoch_us(TIMESTAMP '2026-01-11 05:00:00') - epoch_us(created_date)) // 86400000000
+               AS days
     FROM ${active_forms}
     JOIN programs USING (program_id)
     WHERE is_outstanding AND created_date <= '2026-01-11 05:00:00'

@@ -9,12 +9,16 @@ WITH forms AS (
       AND created_date <= '2026-01-12 06:00:00'
       AND (submitted_at >= created_date OR is_outstanding)
 ), ages AS (
-    SELECT org_id, duration AS age_days, count(*) AS submitted FROM forms WHERE is_submitted GROUP BY ALL
+    SELECT org_id, duration AS age_days, count(*) AS submitted
+    FROM forms
+    WHERE is_submitted
+    GROUP BY ALL
 ), risks AS (
     SELECT a.org_id, a.age_days, count(*) AS at_risk, a.submitted
     FROM ages a
     JOIN forms f ON f.org_id IS NOT DISTINCT FROM a.org_id AND f.duration >= a.age_days
     GROUP BY ALL
 )
-SELECT *, product(1 - submitted / at_risk) OVER (PARTITION BY org_id ORDER BY age_days) AS share_open
+SELECT *,
+       product(1 - submitted / at_risk) OVER (PARTITION BY org_id ORDER BY age_days) AS share_open
 FROM risks

@@ -1,5 +1,7 @@
 WITH coaches AS (
-    SELECT DISTINCT member_id, season_id, program_id FROM ${associations} WHERE member_id IS NOT NULL
+    SELECT DISTINCT member_id, season_id, program_id
+    FROM ${associations}
+    WHERE member_id IS NOT NULL
 ), forms AS (
     SELECT member_id, season_id,
            bool_or(form_kind = 'reg') AS reg_done, bool_or(form_kind = 'bgc') AS bgc_done

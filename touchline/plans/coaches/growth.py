@@ -57,7 +57,7 @@ def coach_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         join_skewed(member_roles(tables), divisions, "division_id")
         .select("pair.*", "member_id", in_first.alias("in_first"))
         .groupBy("season_id", "program_id", "next_season_id", "member_id")
-        .agg(F.bool_or("in_first").alias("coached"), F.bool_or(~F.col("in_first")).alias("returned"))
+        .agg(F.bool_or("in_first").alias("coached"), (~F.bool_and("in_first")).alias("returned"))
         .where("coached")
         .groupBy("season_id", "program_id", "next_season_id")
         .agg(F.count("*").alias("coaches"), F.count_if("returned").alias("returning_coaches"))

@@ -9,12 +9,12 @@ from touchline import codes
 from touchline.clock import DEFAULT_CLOCK, Clock
 from touchline.entities.coaching import coach_roles, member_associations
 from touchline.entities.forms import FORM_KEY, FORM_KINDS, REG, keyed_registrations, latest_forms
-from touchline.entities.seasons import running_seasons
+from touchline.entities.seasons import running_seasons, with_season_program
 from touchline.entities.training import assigned_courses, is_completed
 from touchline.functions.ratios import percent, zero_if_null
 from touchline.functions.text import is_code
-from touchline.operators.joins import join_skewed
 from touchline.operators.frames import union_all
+from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
 
 
@@ -63,8 +63,7 @@ def _readiness(tables: Tables) -> DataFrame:
         .join(forms, list(FORM_KEY), "left")
         .join(training, list(FORM_KEY), "left")
     )
-    modules = tables.seasons.join(tables.programs, "program_id")
-    checked = join_skewed(coaches, modules, "season_id").select(
+    checked = with_season_program(coaches, tables).select(
         *FORM_KEY,
         _satisfied("include_registration_module", "reg_done").alias("reg_ok"),
         _satisfied("include_bgc_module", "bgc_done").alias("bgc_ok"),
@@ -88,8 +87,11 @@ def coach_form_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     no_form, no_role = F.col("form_count") == 0, F.col("role_count") == 0
     finding = F.when(no_form, "coach_without_form").otherwise("form_without_coach")
-    one_sided = join_skewed(counts.where(no_form | no_role), tables.seasons, "season_id", "left_semi")
-    return one_sided.select(*FORM_KEY, finding.alias("finding"), "role_count", "form_count")
+    return (
+        counts.where(no_form | no_role)
+        .transform(join_skewed, tables.seasons, "season_id", "left_semi")
+        .select(*FORM_KEY, finding.alias("finding"), "role_count", "form_count")
+    )
 
 
 def division_staffing_gaps(

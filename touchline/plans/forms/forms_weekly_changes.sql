@@ -14,7 +14,8 @@ SELECT later.member_id, later.season_id,
        CASE WHEN earlier.registration_id IS NULL THEN 'added'
             WHEN earlier.registration_id <> later.registration_id THEN 'replaced'
             WHEN later.submitted_date > earlier.instant AND later.submitted_date <= later.instant
-              OR later.bgc_submitted_date > earlier.instant AND later.bgc_submitted_date <= later.instant
+              OR later.bgc_submitted_date > earlier.instant
+                  AND later.bgc_submitted_date <= later.instant
             THEN 'submitted'
        END AS change_type,
        earlier.registration_id AS old_registration_id,

@@ -4,7 +4,8 @@ SELECT v.*,
        s.* EXCLUDE (season_id, program_id),
        who.*,
        a.* EXCLUDE (person_id),
-       if(s.default_end_date < '2026-01-12 06:00:00', 'EXPIRED', 'Active') AS season_activation_status,
+       if(s.default_end_date < '2026-01-12 06:00:00', 'EXPIRED', 'Active')
+           AS season_activation_status,
        timezone('America/New_York', timezone('UTC', last_modified_date)) AS last_modified_eastern,
        timezone('America/New_York', timezone('UTC', submitted_date)) AS submitted_eastern,
        timezone('America/New_York', timezone('UTC', bgc_submitted_date)) AS bgc_submitted_eastern,

@@ -1,5 +1,6 @@
 WITH RECURSIVE walk AS (
-    SELECT registration_id, registration_id AS here, originally_submitted_registration_id AS next_id,
+    SELECT registration_id, registration_id AS here,
+           originally_submitted_registration_id AS next_id,
            [registration_id] AS path
     FROM registrations
     WHERE originally_submitted_registration_id IS NOT NULL

@@ -10,6 +10,7 @@ from touchline.entities.forms import FORM_KEY, FORM_KINDS, active_forms, latest_
 from touchline.entities.seasons import running_seasons
 from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
+from touchline.storage.scratch import materialize
 
 
 def outdated_form_revisions(
@@ -35,7 +36,7 @@ def outdated_form_revisions(
     )
     provided = active_forms(current, "registration_id", *FORM_KEY, "program_id").where("done")
     return (
-        join_skewed(provided, newest, wording)
+        join_skewed(provided, materialize(newest, "newest-revisions"), wording)
         .where(F.col("revision") < F.col("newest_revision"))
         .select("registration_id", *FORM_KEY, *wording, "revision", "newest_revision")
     )

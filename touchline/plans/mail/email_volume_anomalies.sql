@@ -12,7 +12,8 @@ WITH types AS (
 )
 SELECT d.email_type, d.local_date,
        coalesce(sum(n) FILTER (s.local_date = d.local_date), 0)::BIGINT AS mails,
-       coalesce(sum(n) FILTER (d.local_date - s.local_date IN (7, 14, 21, 28)), 0) / 4 AS usual_mails,
+       coalesce(sum(n) FILTER (d.local_date - s.local_date IN (7, 14, 21, 28)), 0) / 4
+           AS usual_mails,
        CASE WHEN mails > 2 * usual_mails THEN 'spike'
             WHEN 2 * mails < usual_mails THEN 'drop'
             ELSE 'normal'

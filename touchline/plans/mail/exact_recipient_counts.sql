@@ -1,7 +1,7 @@
+-- The counts of which frequent_recipients finds and estimates the largest.
 SELECT email_type, address,
-       count(*) AS estimated_mails,
+       count(*) AS mails,
        sum(count(*)) OVER (PARTITION BY email_type)::BIGINT AS type_mails
 FROM ${normalized_mail}
 WHERE address IS NOT NULL
 GROUP BY email_type, address
-QUALIFY estimated_mails >= 0.002 * type_mails

@@ -7,7 +7,8 @@ reminded AS (
 )
 SELECT f.registration_id, f.season_id, m.person_id,
        (SELECT min(address) FROM contacts c
-        WHERE c.person_id = m.person_id AND is_primary AND active_flag = 1 AND address <> '') AS send_to
+        WHERE c.person_id = m.person_id AND is_primary AND active_flag = 1
+            AND address <> '') AS send_to
 FROM ${active_forms} f
 JOIN programs p ON p.program_id = f.program_id
 JOIN seasons s ON s.season_id = f.season_id

@@ -37,9 +37,10 @@ def reminder_due_list(
         .select("address", F.lit(True).alias("reminded"))
         .distinct()
     )
-    contacts = email_contacts(tables).select("person_id", "address", is_deliverable().alias("usable"))
+    usable = is_deliverable().alias("usable")
+    contacts = email_contacts(tables).select("person_id", "address", usable).distinct()
     inboxes = (
-        join_skewed(contacts.distinct(), reminded_addresses, "address", "left")
+        join_skewed(contacts, reminded_addresses, "address", "left")
         .groupBy("person_id")
         .agg(
             F.max("reminded").alias("reminded"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from touchline.clock import DEFAULT_CLOCK, Clock
 from touchline.entities.mail import daily_mail_volume, mails
 from touchline.functions.times import DAY, WEEK, each_report_date_covering, local_date
-from touchline.operators.joins import join_skewed
 from touchline.operators.tallies import sums
 from touchline.sources.tables import Tables
 
@@ -19,6 +18,11 @@ USUAL_WEEKS = 4
 # A sketch keeps 2**12 hashes: exact up to that many addresses, 1.6% standard error beyond.
 SKETCH_BITS = 12
 
+# A frequent-items sketch with k counters misses a count by at most about 3 / k of all its rows.
+COUNTERS_PER_FREQUENT_ADDRESS = 20
+# The sketches of one mail type are merged by up to this many tasks before a last one merges those.
+SKETCH_MERGERS = 1000
+
 
 def email_volume_anomalies(
     spark: SparkSession,
@@ -34,10 +38,11 @@ def email_volume_anomalies(
         Tables(spark, data_dir), first_date - USUAL_WEEKS * WEEK, clock.report_date - DAY
     )
     same_weekday = Window.partitionBy("email_type", F.dayofweek("local_date")).orderBy("local_date")
+    weeks_before = same_weekday.rowsBetween(-USUAL_WEEKS, -1)
     sent, usual = F.col("mails"), F.col("usual_mails")
     verdict = F.when(sent > 2 * usual, "spike").when(sent < usual / 2, "drop").otherwise("normal")
     return (
-        volume.withColumn("usual_mails", F.avg(sent).over(same_weekday.rowsBetween(-USUAL_WEEKS, -1)))
+        volume.withColumn("usual_mails", F.avg(sent).over(weeks_before))
         .where(F.col("local_date") >= F.lit(first_date))
         .withColumn("verdict", verdict)
     )
@@ -71,17 +76,23 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_recipients(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """Addresses that get at least one in 500 mails of a type, such as shared office inboxes.
 
-    The counts are exact, and at most `one_in` addresses of a type can qualify.
+    Each task sums up its mail in a frequent-items sketch, so the log is read once and no address is
+    shuffled for being counted. The sketch is sized so that an estimate is off by less than a
+    quarter of the threshold. Every address at the threshold is therefore listed, and none with
+    less than half of it.
     """
-    # In a struct, a null type joins like any other.
-    addressed = mails(Tables(spark, data_dir)).where(F.col("address").isNotNull())
-    email_type = F.struct("email_type").alias("type")
-    per_address = addressed.groupBy("email_type", "address").agg(
-        email_type, F.count("*").alias("estimated_mails")
-    )
-    per_type = addressed.groupBy("email_type").agg(email_type, F.count("*").alias("type_mails"))
+    counters = F.lit(COUNTERS_PER_FREQUENT_ADDRESS * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("address"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    busiest = F.call_function("approx_top_k_estimate", merged, counters)
     return (
-        join_skewed(per_address, per_type.drop("email_type"), "type")
-        .where(F.col("estimated_mails") * one_in >= F.col("type_mails"))
-        .drop("type")
+        mails(Tables(spark, data_dir))
+        .where(F.col("address").isNotNull())
+        .withColumn("salt", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("email_type", "salt")
+        .agg(F.count("*").alias("type_mails"), sketch.alias("sketch"))
+        .groupBy("email_type")
+        .agg(*sums("type_mails"), busiest.alias("busiest"))
+        .select("email_type", F.inline("busiest").alias("address", "estimated_mails"), "type_mails")
+        .where(F.col("estimated_mails") * one_in >= 0.75 * F.col("type_mails"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.clock import DEFAULT_CLOCK, Clock
 from touchline.entities.coaching import coach_roles, division_seasons, member_roles
+from touchline.entities.seasons import with_season_program
 from touchline.functions.text import as_code
 from touchline.operators.joins import join_skewed
 from touchline.plans.activity.directors import director_contacts
@@ -102,10 +103,9 @@ def visiting_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     members = tables.org_members.select("member_id", F.col("org_id").alias("member_org_id"))
-    hosts = tables.seasons.join(tables.programs, "program_id").select("season_id", "org_id")
     return (
         join_skewed(member_roles(tables), members, "member_id")
-        .transform(join_skewed, join_skewed(tables.divisions, hosts, "season_id"), "division_id")
+        .transform(join_skewed, with_season_program(tables.divisions, tables), "division_id")
         .where(F.col("member_org_id") != F.col("org_id"))
         .groupBy("season_id", "org_id", "member_org_id")
         .agg(F.sum("roles").alias("associations"), F.count_distinct("member_id").alias("coaches"))

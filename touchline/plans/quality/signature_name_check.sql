@@ -16,7 +16,8 @@ WITH cleaned AS (
     -- DuckDB's levenshtein counts bytes, so each letter in use is first given a single byte.
     SELECT *,
            array_to_string(letters, '') AS wide,
-           array_to_string([chr(code::INT) FOR code IN generate_series(1, len(letters))], '') AS narrow
+           array_to_string([chr(code::INT) FOR code IN generate_series(1, len(letters))], '')
+               AS narrow
     FROM differing
 )
 SELECT registration_id, person_id,

@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streams and iterative jobs repeat plans with more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every expression costs more than planning a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +28,19 @@ def build_session(
     """Get or create a session with the library's settings, overridden by `settings`."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

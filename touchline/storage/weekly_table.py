@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.times import week_start
-from touchline.operators.joins import without_keys_of
 from touchline.operators.frames import no_rows
+from touchline.operators.joins import without_keys_of
 from touchline.storage import files
 from touchline.storage.partitions import replace_partitions
 from touchline.storage.scratch import Scratch
 
 
 class WeeklyTable:
-    """Parquet partitioned by the week of a non-null time column and by the batch that brought a row.
+    """Parquet partitioned by the week of a non-null time and by the batch that brought a row.
 
     A batch that is run again replaces its own partitions, so it never adds a row twice.
     """
@@ -37,8 +37,8 @@ class WeeklyTable:
         """What earlier batches stored in the weeks within `margin`, at most a week, of the rows."""
         weeks = self._stored_weeks()
         if weeks:
-            time = F.col(self._time)
-            near = F.array(*[_week(time + F.lit(shift)) for shift in {-margin, timedelta(), margin}])
+            time, shift = F.col(self._time), F.lit(margin)
+            near = F.array(_week(time - shift), _week(time), _week(time + shift))
             touched = rows.select(F.explode(near).alias("week")).distinct().collect()
             weeks = sorted({f"week={row.week}" for row in touched}.intersection(weeks))
         earlier = self._read_weeks(weeks).where(F.col("batch") < before_batch)
@@ -46,7 +46,8 @@ class WeeklyTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         place = {"week": _week(F.col(self._time)), "batch": F.lit(batch)}
-        replace_partitions(rows.select(*self._schema.names).withColumns(place), self._folder, *place)
+        placed = rows.select(*self._schema.names).withColumns(place)
+        replace_partitions(placed, self._folder, *place)
 
     def append_unseen(self, batch: int, rows: DataFrame) -> None:
         """Append each distinct row that no earlier batch has stored, however long ago that was."""

@@ -64,7 +64,7 @@ def _by_address(arrivals: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _pair(with_reminders: DataFrame, with_submissions: DataFrame) -> DataFrame:
-    """Join on address and day, so that a reminder meets only submissions of its day and the next."""
+    """Join on address and day: a reminder meets only the submissions of its day and the next."""
     is_reminder = F.col("registration_id").isNull()
     day = time_slot("at", DAY)
     reminders = with_reminders.where(is_reminder).select(

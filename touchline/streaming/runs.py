@@ -7,16 +7,29 @@ may hand a batch over again after a stop, so every job writes by batch number an
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import temporary_settings
 from touchline.sources.tables import Tables
 from touchline.storage.keyed_table import KeyedTable
 from touchline.storage.scratch import new_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the state of streams started in the block off the heap, unless the session says how."""
+    own_choice = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    return temporary_settings(spark, own_choice)
 
 
 @dataclass(frozen=True)
@@ -64,23 +77,13 @@ class StreamRun:
     def drain(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch of new or changed rows to `on_batch`, with the batch's number."""
         interval = self._pace.interval
-        writer = (
+        query = (
             rows.writeStream.outputMode("update")
             .foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        # State is never dropped, so it is kept off the heap unless the session has its own choice.
-        # The setting is read once, when the query starts.
-        settings = self._spark.conf
-        undecided = settings.get(_STATE_STORE, None) is None
-        if undecided:
-            settings.set(_STATE_STORE, _ON_DISK)
-        try:
-            query = writer.start()
-        finally:
-            if undecided:
-                settings.unset(_STATE_STORE)
         try:
             query.awaitTermination()
         finally:

@@ -9,7 +9,8 @@ WITH codes AS (
                AS burst
     FROM codes
 )
-SELECT address, min(date_created) AS first_sent, max(date_created) AS last_sent, count(*) AS codes_sent
+SELECT address, min(date_created) AS first_sent, max(date_created) AS last_sent,
+       count(*) AS codes_sent
 FROM numbered
 GROUP BY address, burst
 HAVING count(*) >= 5
