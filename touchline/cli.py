@@ -120,7 +120,7 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Query) -> None:
     if parameters.pop("clock", None):
         _add_clock(parser)
     if parameters.pop("pace", None):
-        parser.add_argument("--files-per-batch", type=int)
+        parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         parser.add_argument("--interval", help="keep running, with a batch every such time span")
     for name, parameter in parameters.items():
         kind = parameter.annotation
@@ -134,6 +134,7 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Query) -> None:
             nargs="+" if many else None,
             required=parameter.default is parameter.empty,
             default=parameter.default,
+            help=None if parameter.default is parameter.empty else "by default %(default)s",
         )
 
 

@@ -1,4 +1,4 @@
-"""Coaches and the seasons they coach in."""
+"""Coaches and their associations: coach roles in a division of an existing season."""
 
 from __future__ import annotations
 
@@ -38,11 +38,6 @@ def division_seasons(tables: Tables) -> DataFrame:
     return join_skewed(tables.divisions, tables.seasons, "season_id", "left_semi")
 
 
-def associations(tables: Tables) -> DataFrame:
-    """Coach roles in a division of an existing season, with that `season_id`."""
-    return join_skewed(coach_roles(tables), division_seasons(tables), "division_id")
-
-
 def member_roles(tables: Tables) -> DataFrame:
     """How many coach `roles` each `member_id` holds in each `division_id`."""
     return count_copies(coach_roles(tables).select("member_id", "division_id").dropna(), "roles")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def percent(part: str, whole: str, precision: int = 10) -> Column:
     """100 * part / whole, rounded half up to two places.
 
-    The arithmetic is decimal, because binary floating point rounds ties such as 29/20000 the wrong
-    way. The result is null if a count is null, the whole is 0, or it needs more than `precision`
-    digits.
+    The arithmetic is decimal, because binary floating point gets a tie such as 29/20000 wrong.
+    The result is null if a count is null, the whole is 0, or it needs more than `precision` digits.
     """
     hundredfold = F.col(part).cast("decimal(19,0)") * 100
     return F.try_divide(hundredfold, F.col(whole)).try_cast(f"decimal({precision},2)")

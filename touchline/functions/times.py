@@ -51,7 +51,7 @@ def _local_seconds(utc: Column | str) -> Column:
 
 
 def _unix_seconds(utc: Column | str) -> Column:
-    # Counting from the year 1 rounds times before 1970 down as well.
+    # Counted from the year 1, so that dropping the fraction also moves a time before 1970 back.
     return seconds_between(instant(datetime.min), utc) - _SECONDS_BEFORE_1970
 
 

@@ -18,7 +18,7 @@ from touchline.jobs.reports import DAILY_VOLUME, find_report
 from touchline.sources.schemas import COUNT, TEXT, record
 from touchline.sources.tables import Tables
 from touchline.storage import files
-from touchline.storage.scratch import Scratch
+from touchline.storage.scratch import cleaning_up
 
 RUN_LOG = record(
     run_id=TEXT,
@@ -73,11 +73,9 @@ def run_report(
         report = find_report(spark, name)
         if report_date is not None:
             report = replace(report, dated=True)
-        with Scratch(spark, "report") as scratch:
+        with cleaning_up(spark):
             tables = Tables(spark, data_dir)
-            export = export_report(
-                report, tables, clock, output_dir, scratch.new_path(), prefix, file_format
-            )
+            export = export_report(report, tables, clock, output_dir, prefix, file_format)
     except Exception as error:
         failed = Run(run_id, name, "failure", error=summarize(error))
         # If the output folder is what failed, the log in it cannot be written either.

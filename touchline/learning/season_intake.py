@@ -11,6 +11,7 @@ from touchline.entities.coaching import coach_roles
 from touchline.entities.seasons import is_real_season
 from touchline.functions.times import WEEK, instant
 from touchline.operators.joins import count_copies, join_skewed
+from touchline.operators.tallies import sum_where
 from touchline.sources.tables import Tables
 from touchline.storage.scratch import materialize
 
@@ -43,11 +44,15 @@ def _intake(tables: Tables) -> DataFrame:
     divisions = join_skewed(tables.divisions, tables.seasons.where(is_real_season()), "season_id")
     created, activated = F.col("date_created"), F.col("activation_date")
     is_early = created < activated + F.lit(EARLY)
+    roles = count_copies(coach_roles(tables).select("division_id", created), "roles")
     return (
-        join_skewed(coach_roles(tables), divisions, "division_id")
+        join_skewed(roles, divisions, "division_id")
         .where(created < activated + F.lit(HORIZON))
         .groupBy("season_id", "activation_date")
-        .agg(F.count_if(is_early).alias("early_associations"), F.count_if(~is_early).alias("later"))
+        .agg(
+            sum_where(is_early, "roles").alias("early_associations"),
+            sum_where(~is_early, "roles").alias("later"),
+        )
         .where(F.col("early_associations") > 0)
         .join(count_copies(tables.divisions.select("season_id"), "divisions"), "season_id")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.clock import DEFAULT_CLOCK, Clock, start_of_day
-from touchline.entities.coaching import associations
+from touchline.entities.coaching import coach_roles
 from touchline.entities.events import METRICS, count_events
 from touchline.entities.seasons import with_season_program
 from touchline.functions.ratios import percent
@@ -23,6 +23,7 @@ from touchline.functions.times import (
     utc_time,
     within,
 )
+from touchline.operators.joins import join_skewed
 from touchline.operators.tallies import daily_levels, sum_where, sums
 from touchline.sources.tables import Tables
 
@@ -60,15 +61,15 @@ def volume_rollup(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLO
     """Associations and distinct coaches by program, organization and league, with a grand total."""
     tables = Tables(spark, data_dir)
     levels = ("league_id", "org_id", "program_id")
-    so_far = associations(tables).where(F.col("date_created") <= instant(clock.window.end))
-    # One row per coach and program, before the rollup makes a copy of every row for each level.
     per_coach = (
-        with_season_program(so_far, tables)
-        .groupBy(*levels, "person_id")
+        coach_roles(tables)
+        .where(F.col("date_created") <= instant(clock.window.end))
+        .groupBy("division_id", "person_id")
         .agg(
             F.count("*").alias("associations"),
             F.count_if(within("date_created", clock.window)).alias("new_associations"),
         )
+        .transform(join_skewed, with_season_program(tables.divisions, tables), "division_id")
     )
     level = (
         F.when(F.grouping("league_id") == 1, "total")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.entities.coaching import associations, member_roles
+from touchline.entities.coaching import coach_roles, division_seasons, member_roles
 from touchline.entities.seasons import is_real_season
 from touchline.functions.ratios import percent
 from touchline.functions.times import WEEK, local_date
@@ -18,9 +18,13 @@ def season_cumulative_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A person joins with their first association. The windows run over days, not over coaches.
     """
+    tables = Tables(spark, data_dir)
     joined = (
-        associations(Tables(spark, data_dir))
+        coach_roles(tables)
         .where(F.col("person_id").isNotNull() & F.col("date_created").isNotNull())
+        .groupBy("division_id", "person_id")
+        .agg(F.min("date_created").alias("date_created"))
+        .transform(join_skewed, division_seasons(tables), "division_id")
         .groupBy("season_id", "person_id")
         .agg(local_date(F.min("date_created")).alias("local_date"))
     )

@@ -10,7 +10,8 @@ from touchline.clock import DEFAULT_CLOCK, Clock
 from touchline.entities.mail import credit_addresses, email_contacts, is_deliverable, mails
 from touchline.functions.text import folded
 from touchline.operators.frames import union_all
-from touchline.operators.joins import count_copies, join_skewed
+from touchline.operators.joins import count_copies
+from touchline.operators.tallies import sum_where, sums
 from touchline.sources.tables import Tables
 
 
@@ -90,8 +91,10 @@ def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("person_id")
         .agg(*[F.bool_or(trait).alias(trait) for trait in traits])
     )
+    covered = [sum_where(F.col(trait), "members").alias(trait) for trait in traits]
     return (
-        join_skewed(tables.org_members, persons, "person_id", "left")
+        count_copies(tables.org_members.select("person_id", "org_id"), "members")
+        .join(persons, "person_id", "left")
         .groupBy("org_id")
-        .agg(F.count("*").alias("members"), *[F.count_if(trait).alias(trait) for trait in traits])
+        .agg(*sums("members"), *covered)
     )

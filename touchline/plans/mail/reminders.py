@@ -100,7 +100,9 @@ def _submission_slots(tables: Tables) -> DataFrame:
     forms = F.stack(F.lit(2), F.lit(False), REG.submitted, F.lit(True), BGC.submitted)
     submitted = tables.registrations.where(F.isnotnull(REG.submitted) | F.isnotnull(BGC.submitted))
     per_person = (
-        join_skewed(submitted, tables.org_members, "member_id")
+        submitted.select("member_id", REG.submitted, BGC.submitted)
+        .distinct()
+        .transform(join_skewed, tables.org_members, "member_id")
         .select("person_id", forms.alias("is_bgc", "at"))
         .where(F.col("at").isNotNull())
         .groupBy("person_id", "is_bgc", time_slot("at", WEEK).alias("slot"))

@@ -59,7 +59,7 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = (
         mails(Tables(spark, data_dir))
         .where(F.col("address").isNotNull() & F.col("date_created").isNotNull())
-        .groupBy("email_type", local_date("date_created").alias("day"))
+        .groupBy(local_date("date_created").alias("day"), "email_type")
         .agg(
             F.count("*").alias("mails"),
             F.theta_sketch_agg(F.xxhash64("address"), SKETCH_BITS).alias("addresses"),

@@ -44,18 +44,18 @@ class Tables:
         """The same tables with some swapped out, typically for a filtered version of themselves."""
         return Tables(self.spark, self.folder, **{**self._frames, **frames})
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that it has now and that are added to it later."""
         # By default a file is skipped if it was written a week before the newest, as a restored
         # or copied one may well have been.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+        )
         # The file source rejects the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(table_path(self.folder, f"{{{name}}}"))
+        return reader.schema(SCHEMAS[name]).parquet(table_path(self.folder, f"{{{name}}}"))
 
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
-        """Check stored tables against their declared schemas, reading only file footers.
+        """Check stored tables against their declared schemas, reading one file footer each.
 
         Parquet returns nulls for a column that a file lacks, which would otherwise give a
         plausible but wrong report.

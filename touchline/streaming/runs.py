@@ -37,10 +37,10 @@ class Pace:
     """How a job takes in files.
 
     By default it works through what has arrived and stops, which suits a scheduler. With an
-    `interval` such as "5 minutes" it keeps running.
+    `interval` such as "5 minutes" it keeps running. Progress is saved after every batch of files.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
 
