@@ -83,15 +83,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `component`, which is one of the component's ids.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): each pass merges every id into its lowest neighbour under a fresh hash order.
-    The graph shrinks by a constant factor per pass whatever its shape, so the first pass is most of
-    the work.
+    analysis", 2020): each pass merges every id into a nearby one that is low in a fresh hash order.
+    The graph shrinks geometrically, so the first pass is most of the work. Looking two steps ahead
+    instead of one also collapses a star, the shape that a hot key makes, in a single pass.
     """
     merges: list[DataFrame] = []
     with Scratch(edges.sparkSession, "component-passes") as scratch:
         edges = scratch.materialize(edges.select("id", "other_id"))
         for seed in count():
-            merges.append(scratch.materialize(_lowest_neighbours(edges, seed)))
+            merges.append(scratch.materialize(_merge_targets(edges, seed)))
             left = Observation()
             contracted = _contract(edges, merges[-1]).observe(left, F.count("*").alias("edges"))
             edges = scratch.materialize(contracted)
@@ -103,15 +103,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels, "components")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("id", "other_id")
-    priority, other_priority = (F.xxhash64(F.lit(seed), end) for end in ends)
-    offers = edges.select(
-        F.explode(F.array(*ends)).alias("id"),
-        F.when(priority <= other_priority, F.col("id")).otherwise(F.col("other_id")).alias("lower"),
-        F.least(priority, other_priority).alias("priority"),
-    )
-    return offers.groupBy("id").agg(F.min_by("lower", "priority").alias("component"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `id`, its lowest neighbour or that one's lowest neighbour, whichever is lower."""
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    ends = edges.select(F.stack(F.lit(2), "id", "other_id", "other_id", "id").alias("id", "near"))
+    nearest = ends.groupBy("id").agg(F.min_by("near", rank("near")).alias("near"))
+    target = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    two_steps = join_skewed(nearest, nearest.toDF("near", "far"), "near")
+    return two_steps.select("id", target.alias("component"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
