@@ -81,9 +81,18 @@ def forms_for_member(
 ) -> DataFrame:
     """The full report rows of one member, optionally in one program, for a support request."""
     tables = Tables(spark, data_dir)
-    own = tables.registrations.where(F.col("member_id") == member_id)
+    is_member = F.col("member_id") == member_id
+    # With the person known beforehand, every large table is narrowed during its scan.
+    member = tables.org_members.where(is_member).first()
+    is_person = F.col("person_id") == (member.person_id if member else None)
+    own = tables.replace(
+        registrations=tables.registrations.where(is_member),
+        org_members=tables.org_members.where(is_member),
+        persons=tables.persons.where(is_person),
+        accounts=tables.accounts.where(is_person),
+    )
     in_program = None if program_id is None else F.col("program_id") == program_id
-    return forms_requirement(tables.replace(registrations=own), clock, keep=in_program)
+    return forms_requirement(own, clock, keep=in_program)
 
 
 def forms_recent_bgc_inactive(

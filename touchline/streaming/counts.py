@@ -15,7 +15,7 @@ from touchline.operators.tallies import sums, weighted_sums
 from touchline.sources.schemas import COUNT, DATE, ID, TEXT, TIME, record
 from touchline.storage.keyed_table import KeyedTable
 from touchline.storage.scratch import Scratch
-from touchline.streaming.runs import Pace, StreamRun
+from touchline.streaming.runs import SMALL_STATE, Pace, StreamRun
 
 DAILY_MAIL = record(local_date=DATE, email_type=TEXT, mails=COUNT, last_sent=TIME)
 WEEKLY_MAIL = record(org_id=ID, season_id=ID, email_type=TEXT, week_start=DATE, mails=COUNT)
@@ -34,7 +34,7 @@ def stream_email_daily_counts(
         .groupBy(local_date("date_created").alias("local_date"), "email_type")
         .agg(F.count("*").alias("mails"), F.max("date_created").alias("last_sent"))
     )
-    run.keep_current(counts, table)
+    run.keep_current(counts, table, SMALL_STATE)
     return table.read()
 
 

@@ -6,8 +6,7 @@ may hand a batch over again after a stop, so every job writes by batch number an
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,12 @@ from touchline.sources.tables import Tables
 from touchline.storage.keyed_table import KeyedTable
 from touchline.storage.scratch import new_folder
 
-_STATE_ON_DISK = {
+# For state with a few rows per day. Spark would keep and commit a store for every one of the
+# session's shuffle partitions, however many thousands those are.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
+# For state that grows with the source, and so must not be kept on the heap.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,12 +30,6 @@ _STATE_ON_DISK = {
 }
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep the state of streams started in the block off the heap, unless the session says how."""
-    own_choice = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    return temporary_settings(spark, own_choice)
-
-
 @dataclass(frozen=True)
 class Pace:
     """How a job takes in files.
@@ -62,7 +60,9 @@ class StreamRun:
         """The source tables with one of them as a stream."""
         return self.tables.replace(**{table: self.stream(table)})
 
-    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> None:
+    def keep_current(
+        self, aggregate: DataFrame, table: KeyedTable, state: Mapping[str, str]
+    ) -> None:
         """Mirror a streaming aggregate in a table, writing the groups that each batch changes."""
 
         def on_batch(changed: DataFrame, batch: int) -> None:
@@ -72,18 +72,25 @@ class StreamRun:
                 # Stored just before a stop, but only computing it moves Spark's state forward.
                 changed.write.format("noop").mode("append").save()
 
-        self.drain(aggregate, on_batch)
+        self.drain(aggregate, on_batch, state)
 
-    def drain(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
+    def drain(
+        self,
+        rows: DataFrame,
+        on_batch: Callable[[DataFrame, int], None],
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
         """Pass each batch of new or changed rows to `on_batch`, with the batch's number."""
         interval = self._pace.interval
-        query = (
+        writer = (
             rows.writeStream.outputMode("update")
             .foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        with temporary_settings(self._spark, settings or {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.entities.forms import FORM_KEY, FORM_KINDS, keyed_registrations, latest_version
 from touchline.sources.schemas import COUNT, ID, record
 from touchline.storage.keyed_table import KeyedTable
-from touchline.streaming.runs import Pace, StreamRun, state_on_disk
+from touchline.streaming.runs import LARGE_STATE, Pace, StreamRun
 
 STALE_FORMS = record(
     member_id=ID,
@@ -47,6 +47,5 @@ def stream_version_anomalies(
         "versions",
         *[(F.col(kind) - F.col("latest")[kind]).alias(f"stale_{kind}") for kind in active],
     ).where((F.col("stale_reg") > 0) | (F.col("stale_bgc") > 0))
-    with state_on_disk(spark):
-        run.keep_current(findings, table)
+    run.keep_current(findings, table, LARGE_STATE)
     return table.read()
