@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support.odd_tables import odd_tables
 from tests.support.results import rows_of
-from tests.support.tables import change_table, one_club
+from tests.support.tables import change_table, mail, one_club
+from touchline.clock import DEFAULT_CLOCK
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.snapshot import IncompleteSnapshot, Snapshot, load_snapshot
 from touchline.sources.tables import SchemaMismatch, Tables
@@ -31,6 +32,20 @@ def test_a_snapshot_holds_every_row_once_however_often_it_is_loaded(spark, make_
         assert sorted(stored[name].toArrow().to_pylist(), key=str) == sorted(rows, key=str)
 
 
+def test_a_week_of_a_snapshots_mail_is_read_without_the_rest(spark, make_tables, output_dir):
+    # Every minute of 400 days, out of order.
+    minutes, window = 400 * 24 * 60, DEFAULT_CLOCK.window
+    log = [mail(DEFAULT_CLOCK.now - timedelta(minutes=n * 7919 % minutes)) for n in range(minutes)]
+    snapshot = Snapshot(spark, output_dir, DAY)
+    snapshot.load_folder(make_tables(email_logs=log))
+
+    week = snapshot.tables().email_logs_within(window)
+    expected = [one for one in log if window.start <= one["date_created"] <= window.end]
+    assert sorted(map(tuple, week.collect())) == sorted(tuple(one.values()) for one in expected)
+    scan = week._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.1 * minutes
+
+
 def test_every_missing_and_mistyped_column_is_named_before_anything_is_written(
     spark, make_tables, output_dir
 ):

@@ -11,7 +11,7 @@ from touchline import codes
 from touchline.clock import ReportWindow, start_of_day
 from touchline.entities.coaching import division_seasons, member_roles, memberships
 from touchline.functions.text import as_code, folded, is_code
-from touchline.functions.times import DAY, each_date, local_date, within
+from touchline.functions.times import DAY, each_date, local_date
 from touchline.operators.frames import one_row_each
 from touchline.operators.joins import count_copies, join_skewed
 from touchline.operators.tallies import sums, weighted_sums
@@ -20,9 +20,7 @@ from touchline.sources.tables import Tables
 
 def mails(tables: Tables, *email_types: str, window: ReportWindow | None = None) -> DataFrame:
     """The normalized `email_type`, `address` and `date_created` of all mail, or of some of it."""
-    logs = tables.email_logs
-    if window:
-        logs = logs.where(within("date_created", window))
+    logs = tables.email_logs_within(window) if window else tables.email_logs
     if email_types:
         logs = logs.where(is_code("email_type", *email_types))
     return logs.select(

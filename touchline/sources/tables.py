@@ -5,9 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from touchline.clock import ReportWindow
+from touchline.functions.times import within
 from touchline.parallel import in_parallel
-from touchline.sources.schemas import SCHEMAS
+from touchline.sources.schemas import DATE, SCHEMAS
+
+_MAIL_DAY = "_utc_day"
 
 
 class SchemaMismatch(ValueError):
@@ -18,6 +24,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def indexed_by_day(email_logs: DataFrame) -> DataFrame:
+    """The mail log laid out for storing, so that a week of it can be read without the rest.
+
+    Spark skips Parquet pages by the statistics of a date, but not by those of a time without a
+    zone. So each file gets the day as a further column and is sorted by it, which takes no shuffle.
+    """
+    day = F.col("date_created").cast("date")
+    return email_logs.withColumn(_MAIL_DAY, day).sortWithinPartitions(_MAIL_DAY)
+
+
 class Tables:
     """The source tables as attributes, such as `tables.registrations`.
 
@@ -27,7 +43,8 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, **frames: DataFrame):
         self.spark = spark
         self.folder = folder
-        self._frames = frames
+        self._replaced = frames
+        self._frames = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -36,13 +53,22 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._frames[name] = reader.parquet(table_path(self.folder, name))
+            self._frames[name] = self._read(name, SCHEMAS[name])
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped out, typically for a filtered version of themselves."""
-        return Tables(self.spark, self.folder, **{**self._frames, **frames})
+        return Tables(self.spark, self.folder, **{**self._replaced, **frames})
+
+    def email_logs_within(self, window: ReportWindow) -> DataFrame:
+        """The mail of a span of time. Of a log stored `indexed_by_day`, little else is read."""
+        logs = self._replaced.get("email_logs")
+        if logs is None:
+            schema = StructType(list(SCHEMAS["email_logs"])).add(_MAIL_DAY, DATE)
+            day = F.col(_MAIL_DAY)
+            may_match = day.isNull() | day.between(window.start.date(), window.end.date())
+            logs = self._read("email_logs", schema).where(may_match).drop(_MAIL_DAY)
+        return logs.where(within("date_created", window))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the files that it has now and that are added to it later."""
@@ -65,6 +91,9 @@ class Tables:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
+
     def _schema_problems(self, name: str) -> list[str]:
         stored = dict(self.spark.read.parquet(table_path(self.folder, name)).dtypes)
         problems = []
