@@ -29,6 +29,7 @@ _DATA_HELP = "folder of source tables, such as a snapshot"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -17,6 +17,7 @@ def memberships(tables: Tables) -> DataFrame:
 
 
 def undeleted_roles(tables: Tables) -> DataFrame:
+    """Roles known not to be deleted. One with a null flag is not among them."""
     return tables.person_object_roles.where(F.col("deleted_flag") == 0)
 
 

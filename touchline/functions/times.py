@@ -30,6 +30,7 @@ def instant(moment: datetime) -> Column:
 
 
 def within(time: Column | str, window: ReportWindow) -> Column:
+    """Whether a time lies in the window, both ends included."""
     return _column(time).between(instant(window.start), instant(window.end))
 
 

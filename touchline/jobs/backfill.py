@@ -56,6 +56,7 @@ def daily_volume_backfill(
 
 
 def completed_dates(spark: SparkSession, output_dir: str) -> set[date]:
+    """The report dates that are stored in full."""
     folders = files.marked_folders(spark, _table(output_dir), _MARKER)
     return {date.fromisoformat(name.removeprefix("report_date=")) for name in folders}
 

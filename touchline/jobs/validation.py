@@ -39,6 +39,7 @@ def registration_validation(
 
 
 def accepted_registrations(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The registrations that break no rule, unchanged."""
     return _with_verdict(spark, output_dir, "accepted").drop("broken_rules")
 
 

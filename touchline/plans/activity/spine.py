@@ -25,6 +25,7 @@ def season_spine(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOC
 
 
 def subscribed_seasons(tables: Tables, now: datetime) -> DataFrame:
+    """The seasons that are running at `now`, once for each subscription in force."""
     link_prefix = tables.spark.conf.get(LINK_PREFIX, DEFAULT_LINK_PREFIX)
     subscriptions = tables.programs.select("*", F.inline(active_subscriptions()))
     return subscriptions.join(running_seasons(tables, now), "program_id").select(

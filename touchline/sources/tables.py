@@ -21,6 +21,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder of source tables keeps one of them."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
