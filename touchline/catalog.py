@@ -1,4 +1,4 @@
-"""Finding the library's queries and jobs by name."""
+"""Finding the reporting queries and jobs by name."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import touchline
+from touchline import jobs, learning, plans, sources, streaming
 
 Query = Callable[..., DataFrame]
 
@@ -17,11 +17,12 @@ Query = Callable[..., DataFrame]
 def find_queries() -> dict[str, Query]:
     """Every public function that turns `spark` and `data_dir` into a DataFrame, by its name."""
     found = {}
-    for entry in pkgutil.walk_packages(touchline.__path__, f"{touchline.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == entry.name and _is_query(function):
-                found[name] = function
+    for package in (jobs, learning, plans, sources, streaming):
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(entry.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == entry.name and _is_query(function):
+                    found[name] = function
     return found
 
 
