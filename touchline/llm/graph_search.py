@@ -147,7 +147,7 @@ def measure_recall(
     product, so on a large index pass a sample of the queries.
     """
     asked = _usable_queries(graph, queries, id_column, vector_column)
-    rows = graph.rows.distinct()
+    rows, dimension = graph.rows.distinct(), graph.dimension
     query_blocks, row_blocks = (side.count() // block_rows + 1 for side in (asked, rows))
 
     def in_blocks(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
@@ -157,7 +157,7 @@ def measure_recall(
 
     def unit_rows(table: pa.Table) -> np.ndarray:
         flat = table["vector"].combine_chunks().flatten().to_numpy()
-        matrix = flat.reshape(len(table), graph.dimension)
+        matrix = flat.reshape(len(table), dimension)
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
     def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
