@@ -2,149 +2,165 @@
 
 from __future__ import annotations
 
-import unicodedata
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import codes
-from touchline.functions.text import is_code
-from touchline.operators.frames import union_all
+from touchline.learning.person_clues import (
+    ADDRESS,
+    LOOSE_CLUE,
+    ORGANIZATION,
+    PHONE,
+    near_spellings,
+    person_clues,
+    person_names,
+)
 from touchline.operators.graphs import link_to_first
 from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
 from touchline.storage.scratch import Scratch, materialize
 
-# Per kind of clue, the assumed share of persons who have a second record with the same one.
-DUPLICATE_RATES = {"address": 0.02, "phone": 0.01, "organization": 0.001}
-# How much weaker a name with one slip is as evidence than an identical one.
-SLIP_DISCOUNT = 0.7
+# There are no labelled duplicates to learn from, so these rates are assumptions.
+DUPLICATE_RATE = 0.001
+# A clue that only the two records have multiplies their odds by one more than this.
+CLUE_STRENGTHS = {ADDRESS: 50, PHONE: 20, ORGANIZATION: 1}
+SIMILAR_ADDRESS_STRENGTH = 25
+# How often two records of one human have a typing slip in a name, or another name altogether.
+SLIP_RATE, OTHER_NAME_RATE = 0.1, 0.01
 # How often two different persons with one address or phone are relatives with one last name.
 RELATIVES = 0.5
 
-_SHORTEST_PHONE = 7
-_NATIONAL_DIGITS = 10
-_PLAIN_LETTERS = {
-    letter: unicodedata.normalize("NFD", letter)[0]
-    for letter in map(chr, range(0xE0, 0x250))
-    if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
-} | {"ø": "o", "đ": "d", "ł": "l"}
+_PAIR = ["id", "other_id"]
 
 
 def duplicate_person_matching(
     spark: SparkSession, data_dir: str, min_score: float = 0.5
 ) -> DataFrame:
-    """Score each person against the earlier record that they probably duplicate.
+    """Score each person against the earlier records that they probably duplicate.
 
-    Two records match if their names are equal or swapped and they share a clue: an address or
-    login, a phone number or an organization. With an address or a phone, the names may also be one
-    typing slip apart. The score weighs the rate of duplicates against the chance that another
-    holder of the clue has that name by coincidence, so a rare name on a private address scores high
-    and a common name in a large organization does not.
-
-    Records meet in blocks of one clue and one spelling. Everyone in a block matches everyone else,
-    so each is linked only to the block's first record, and no block is ever too large or skipped.
+    Records with a clue and a spelling of their name in common are proposed as a pair. Each pair is
+    then judged as a whole, by adding up log-odds: those of any two records in the smallest circle
+    that they share, a weight for every shared address, login, phone number and organization, and
+    one for the edit distance of each name. Rare names and private clues weigh most. `min_score`
+    only picks among finished pairs.
     """
     if not 0 <= min_score < 1:
         raise ValueError(f"min_score must be at least 0 and below 1, not {min_score}")
     tables = Tables(spark, data_dir)
     with Scratch(spark, "person-features") as scratch:
-        clues, names = scratch.materialize(_clues(tables)), scratch.materialize(_names(tables))
-        telling = _weigh(clues, names).where(F.col("odds") >= min_score / (1 - min_score))
-        evidence = materialize(telling, "person-evidence")
-    return _score(_links(evidence), evidence).where(F.col("match_score") >= min_score)
-
-
-def _names(tables: Tables) -> DataFrame:
-    """Each `id` with its `first` and `last` name reduced to plain letters."""
-    names = tables.persons.select(
-        F.col("person_id").alias("id"),
-        _letters("first_name").alias("first"),
-        _letters("last_name").alias("last"),
-    )
-    return names.where((F.col("first") != "") & (F.col("last") != ""))
-
-
-def _letters(name: str) -> Column:
-    letters = F.regexp_replace(F.lower(name), r"\P{L}", "")
-    plain = F.translate(letters, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.when(F.octet_length(name) == F.length(name), letters).otherwise(plain)
-
-
-def _clues(tables: Tables) -> DataFrame:
-    """The distinct `kind` and `clue` values of each `id`. A placeholder such as "n/a" is none."""
-    contacts = tables.contact_methods
-    mailboxes = contacts.where(is_code("contact_type_id", *codes.EMAIL_CONTACTS))
-    phones = contacts.where(is_code("contact_type_id", *codes.PHONE_CONTACTS))
-    digits = F.regexp_replace(F.lower("contact_value"), r"(,|ext|x).*|\D", "")
-    number = F.when(F.length(digits) >= _SHORTEST_PHONE, F.right(digits, F.lit(_NATIONAL_DIGITS)))
-
-    def address(text: str) -> Column:
-        return F.when(F.col(text).contains("@"), F.lower(F.trim(text)))
-
-    sources = [
-        (mailboxes, "address", address("contact_value")),
-        (tables.accounts, "address", address("login_user_name")),
-        (phones, "phone", number),
-        (tables.org_members, "organization", F.col("org_id").cast("string")),
-    ]
-    clues = union_all(
-        rows.select("person_id", F.lit(kind), clue).toDF("id", "kind", "clue")
-        for rows, kind, clue in sources
-    )
-    return clues.dropna().distinct()
+        names = scratch.materialize(person_names(tables))
+        clues = scratch.materialize(person_clues(tables))
+        pairs = scratch.materialize(_propose(names, clues))
+        weighed = pairs.join(_weigh_clues(_shared_clues(pairs, clues)), _PAIR, "left")
+        scored = materialize(_score(weighed, names), "person-pairs")
+    return scored.where(F.col("match_score") >= min_score)
 
 
 def _is_contact() -> Column:
-    return F.col("kind") != "organization"
+    return F.col("kind") != ORGANIZATION
 
 
-def _weigh(clues: DataFrame, names: DataFrame) -> DataFrame:
-    """For each shared clue of a person, the `odds` that a namesake who has it too is the same."""
-    holders = clues.groupBy("kind", "clue").agg((F.count("*") - 1).alias("others"))
-    shared = join_skewed(clues, holders.where(F.col("others") > 0), ["kind", "clue"])
-    rows = join_skewed(shared, names, "id")
-    persons = names.count()
-    for part in ("first", "last"):
-        shares = names.groupBy(part).agg((F.count("*") / persons).alias(f"{part}_share"))
-        rows = join_skewed(rows, shares, part)
-    same_last = F.when(_is_contact(), RELATIVES).otherwise(F.col("last_share"))
-    namesakes = F.col("others") * F.col("first_share") * same_last
-    rate = F.coalesce(*[F.when(F.col("kind") == kind, r) for kind, r in DUPLICATE_RATES.items()])
-    return rows.select("id", "kind", "clue", "first", "last", (rate / namesakes).alias("odds"))
+def _propose(names: DataFrame, clues: DataFrame) -> DataFrame:
+    """Pair each record with the first of every block that it is in, which keeps pairs linear.
 
+    Namesakes meet in an organization or at a mail domain. Holders of one address or phone also meet
+    if their names are a slip apart or have one part in common.
+    """
+    first, last = F.col("first.letters"), F.col("last.letters")
+    parts = F.array_remove(F.array(first, last), "")
+    namesakes = F.array(F.xxhash64("kind", "rest", F.sort_array(parts)))
+    spellings = F.concat(
+        near_spellings(F.array_join(parts, " ")), F.transform(parts, lambda part: F.xxhash64(part))
+    )
+    holders = F.transform(spellings, lambda spelling: F.xxhash64(*LOOSE_CLUE, spelling))
+    blocks = F.when(_is_contact() & (F.col("others") > 0), F.array_union(namesakes, holders))
+    members = join_skewed(clues, names, "id").select(
+        "id", F.explode(blocks.otherwise(namesakes)).alias("block")
+    )
+    return link_to_first(members, ["block"]).select(*_PAIR).distinct()
 
-def _spellings() -> Column:
-    """Hashes of a name in either order and, for a contact, without each one of its letters.
 
-    Names that differ by one added, missing, wrong or transposed letter have one of these in common.
-    """
-    name = F.concat_ws(" ", "first", "last")
-    unordered = F.array(F.xxhash64(F.least("first", "last"), F.greatest("first", "last")))
-    without_one = F.transform(
-        F.sequence(F.lit(0), F.length(name)),
-        lambda kept: F.xxhash64(F.concat(F.left(name, kept), F.substr(name, kept + 2))),
+def _shared_clues(pairs: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each clue of `id` that `other_id` has too, `exactly` or but for a slip in an address."""
+    paired = pairs.select(F.explode(F.array(*_PAIR)).alias("id")).distinct()
+    spelled = join_skewed(clues, paired, "id").withColumn(
+        "spelling", F.explode(near_spellings(F.col("letters")))
+    )
+    key = ["other_id", "kind", "rest", "spelling"]
+    theirs = spelled.select("id", *key[1:], "clue", "others").toDF(*key, "theirs", "their_others")
+    return (
+        join_skewed(join_skewed(pairs, spelled, "id"), theirs, key)
+        .groupBy(*_PAIR, *LOOSE_CLUE)
+        .agg(
+            F.bool_or(F.col("clue") == F.col("theirs")).alias("exactly"),
+            F.max(F.greatest("others", "their_others", F.lit(1))).alias("others"),
+        )
     )
-    return F.when(_is_contact(), F.array_union(unordered, without_one)).otherwise(unordered)
 
 
-def _links(evidence: DataFrame) -> DataFrame:
-    blocks = evidence.select("id", "kind", "clue", F.explode(_spellings()).alias("spelling"))
-    return link_to_first(blocks, ["kind", "clue", "spelling"]).drop("spelling").distinct()
+def _weigh_clues(shared: DataFrame) -> DataFrame:
+    strength = F.when(~F.col("exactly"), SIMILAR_ADDRESS_STRENGTH)
+    for kind, of_kind in CLUE_STRENGTHS.items():
+        strength = strength.when(F.col("kind") == kind, of_kind)
+    return shared.groupBy(*_PAIR).agg(
+        F.sum(F.log1p(strength / F.col("others"))).alias("clue_weight"),
+        F.min("others").alias("circle"),
+        F.bool_or(_is_contact()).alias("in_contact"),
+        *[
+            F.bool_or(F.col("exactly") & (F.col("kind") == kind)).alias(f"shared_{kind}")
+            for kind in CLUE_STRENGTHS
+        ],
+        F.bool_or(~F.col("exactly")).alias("similar_address"),
+    )
+
+
+def _score(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    persons = max(1, names.count())
+    flags = [*(f"shared_{kind}" for kind in CLUE_STRENGTHS), "similar_address"]
+    pairs = pairs.fillna(False).fillna({"clue_weight": 0.0, "circle": persons})
+    pairs = join_skewed(pairs, names, "id")
+    pairs = join_skewed(pairs, names.toDF("other_id", "other_first", "other_last"), "other_id")
+
+    def compare(with_first: str, with_last: str) -> Column:
+        both = [(F.col("first"), F.col(with_first)), (F.col("last"), F.col(with_last))]
+        least_chances = [F.lit(0.0), F.when(F.col("in_contact"), RELATIVES)]
+        weights = [_name_weight(*two, persons, least) for two, least in zip(both, least_chances)]
+        distances = [_edit_distance(own["letters"], other["letters"]) for own, other in both]
+        return F.struct(sum(weights).alias("weight"), sum(distances).alias("distance"))
+
+    either_order = compare("other_first", "other_last"), compare("other_last", "other_first")
+    prior = F.log(DUPLICATE_RATE / F.col("circle"))
+    log_odds = prior + F.col("clue_weight") + F.col("names.weight")
+    return pairs.withColumn("names", F.greatest(*either_order)).select(
+        F.col("id").alias("person_id"),
+        F.col("other_id").alias("duplicate_of"),
+        F.round(1 / (1 + F.exp(-log_odds)), 12).alias("match_score"),
+        (F.col("names.distance") == 0).alias("same_name"),
+        F.col("names.distance").alias("name_distance"),
+        *flags,
+    )
 
 
-def _score(links: DataFrame, evidence: DataFrame) -> DataFrame:
-    name = F.sort_array(F.array("first", "last"))
-    own = evidence.select("id", "kind", "clue", "odds", name.alias("name"))
-    other = own.toDF("other_id", "kind", "clue", "other_odds", "other_name")
-    links = join_skewed(links, own, ["id", "kind", "clue"])
-    links = join_skewed(links, other, ["other_id", "kind", "clue"])
+def _name_weight(own: Column, other: Column, persons: int, least_chance: Column) -> Column:
+    """The log of how much likelier two names are for one human than for two.
 
-    same_name = F.col("name") == F.col("other_name")
-    odds = F.max(F.least("odds", "other_odds") * F.when(same_name, 1).otherwise(SLIP_DISCOUNT))
-    pair = [F.col("id").alias("person_id"), F.col("other_id").alias("duplicate_of")]
-    return links.groupBy(*pair).agg(
-        (odds / (1 + odds)).alias("match_score"),
-        F.bool_or(same_name).alias("same_name"),
-        *[F.bool_or(F.col("kind") == kind).alias(f"shared_{kind}") for kind in DUPLICATE_RATES],
+    A missing name says nothing. The more persons bear the rarer of two close spellings, the less it
+    looks like a slip and the more like a name of its own.
+    """
+    chance = F.greatest(F.greatest(own["bearers"], other["bearers"]) / persons, least_chance)
+    slip = SLIP_RATE / F.least(own["bearers"], other["bearers"])
+    distance = _edit_distance(own["letters"], other["letters"])
+    return (
+        F.when((own["letters"] == "") | (other["letters"] == ""), 0.0)
+        .when(distance == 0, -F.log(chance))
+        .when(distance == 1, F.log(F.greatest(slip / chance, F.lit(OTHER_NAME_RATE))))
+        .otherwise(math.log(OTHER_NAME_RATE))
     )
+
+
+def _edit_distance(own: Column, other: Column) -> Column:
+    """The letters added, dropped or changed, with a transposition counted once."""
+    edits = F.levenshtein(own, other)
+    same_letters = F.sort_array(F.split(own, "")) == F.sort_array(F.split(other, ""))
+    return F.when((edits == 2) & same_letters, 1).otherwise(edits)
