@@ -1,6 +1,6 @@
 """Session settings for tests."""
 
-from touchline.operators.ordered import HOT_GROUP_ROWS
+from touchline.operators.skew import HOT_GROUP_ROWS
 
 # Treats tiny tables like huge ones, in a zone with other clock changes than the reports'.
 STRAINED = {

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import hot_groups
+
 _OWN_SHUFFLE = "_own_shuffle"
 
 
@@ -46,14 +48,39 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """A one-to-many left join in which one parent may have a large share of the children.
 
-    Spark cannot split the right side of a left join, so the matches come from an inner join and
-    the childless parents are added separately.
+    Spark cannot split the right side of a left join. So if a sample shows such a parent, the
+    matches come from an inner join and the childless parents are added separately.
     """
+    if hot_groups(children, [key]).isEmpty():
+        return join_skewed(parents, children, key, "left")
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
     return join_skewed(parents, children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's measured size is within the session's limit for broadcasts."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def narrow_to(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key is among those chosen. Few of those make it a mere filter."""
+    keys = chosen.select(key)
+    # Spark cannot split the right side of a semi-join, so a shuffled one must have no hot key.
+    return join_skewed(rows, keys if fits_broadcast(keys) else keys.distinct(), key, "left_semi")
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`. Here null equals null."""
+    return _null_safe_join(rows, others, keys, "left_semi")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Here null equals null."""
+    return _null_safe_join(rows, others, keys, "left_anti")
+
+
+def _null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     same = [F.col(f"row.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return rows.alias("row").join(others.alias("other"), same, "left_anti")
+    return rows.alias("row").join(others.alias("other"), same, how)
