@@ -4,13 +4,16 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support.odd_tables import odd_tables
 from tests.support.results import rows_of
-from tests.support.tables import change_table, mail, one_club
+from tests.support.tables import add_rows, change_table, mail, one_club
 from touchline.clock import DEFAULT_CLOCK
+from touchline.plans.mail.reminders import reminder_due_list
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.snapshot import IncompleteSnapshot, Snapshot, load_snapshot
 from touchline.sources.tables import SchemaMismatch, Tables
@@ -53,7 +56,7 @@ def test_every_missing_and_mistyped_column_is_named_before_anything_is_written(
     narrow = pa.schema({"division_id": pa.int32(), "season_id": pa.int64()})
     change_table(data_dir, "divisions", lambda table: table.cast(narrow))
     change_table(data_dir, "persons", lambda table: table.drop_columns("last_name"))
-    problems = "divisions.division_id is int, not bigint; persons.last_name is missing"
+    problems = "divisions.division_id is int, not bigint, in .*; persons.last_name is missing"
     with pytest.raises(SchemaMismatch, match=problems):
         load_snapshot(spark, data_dir, output_dir)
     assert not Path(output_dir).exists()
@@ -67,5 +70,25 @@ def test_a_snapshot_is_unreadable_until_every_table_is_written(spark, make_table
         snapshot.load(lambda name: failing[name])
     with pytest.raises(IncompleteSnapshot):
         snapshot.tables()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        reminder_due_list(spark, snapshot.folder)
+    assert list(Path(output_dir).iterdir()) == []
     snapshot.load(lambda name: source[name])
     assert snapshot.tables().persons.count() == snapshot.tables().seasons.count() == 1
+
+
+@pytest.mark.parametrize("only_spark_reads_it", [False, True])
+def test_a_fault_in_any_one_of_many_files_is_named(spark, tmp_path, only_spark_reads_it):
+    folder = tmp_path / "delivery"
+    parts = sorted(add_rows(folder, "email_logs", [mail(None)]) for _ in range(6))
+    pq.write_table(pq.read_table(parts[2]).drop_columns("to_email"), parts[2])
+    pq.write_table(pq.read_table(parts[5]).set_column(0, "email_type", [[7]]), parts[5])
+    if only_spark_reads_it:
+        mount = "fs.viewfs.mounttable.deliveries.link./today"
+        spark._jsc.hadoopConfiguration().set(mount, folder.as_uri())
+        folder = "viewfs://deliveries/today"
+    with pytest.raises(SchemaMismatch) as failure:
+        Tables(spark, folder).verify(["email_logs"])
+    mistyped, missing = str(failure.value).split("; ")
+    assert mistyped.startswith("email_logs.email_type is bigint") and parts[5].name in mistyped
+    assert missing.startswith("email_logs.to_email is missing") and parts[2].name in missing

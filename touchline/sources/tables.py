@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from touchline.clock import ReportWindow
 from touchline.functions.times import within
-from touchline.parallel import in_parallel
+from touchline.sources.footers import schema_problems
 from touchline.sources.schemas import DATE, SCHEMAS
 
 _MAIL_DAY = "_utc_day"
@@ -82,26 +82,14 @@ class Tables:
         return reader.schema(SCHEMAS[name]).parquet(table_path(self.folder, f"{{{name}}}"))
 
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
-        """Check stored tables against their declared schemas, reading one file footer each.
+        """Check stored tables against their declared schemas, file by file.
 
         Parquet returns nulls for a column that a file lacks, which would otherwise give a
         plausible but wrong report.
         """
-        found = in_parallel(self.spark, self._schema_problems, names)
-        problems = [problem for of_table in found for problem in of_table]
-        if problems:
+        files = {name: sorted(self[name].inputFiles()) for name in names}
+        if problems := schema_problems(self.spark, files):
             raise SchemaMismatch("; ".join(problems))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(table_path(self.folder, name))
-
-    def _schema_problems(self, name: str) -> list[str]:
-        stored = dict(self.spark.read.parquet(table_path(self.folder, name)).dtypes)
-        problems = []
-        for field in SCHEMAS[name]:
-            declared = field.dataType.simpleString()
-            if field.name not in stored:
-                problems.append(f"{name}.{field.name} is missing")
-            elif stored[field.name] != declared:
-                problems.append(f"{name}.{field.name} is {stored[field.name]}, not {declared}")
-        return problems

@@ -11,6 +11,13 @@ def resolve(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The full path of the folder that holds a path, and the name in it."""
+    system, located = resolve(spark, path)
+    located = system.makeQualified(located)
+    return located.getParent().toString(), located.getName()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = resolve(spark, path)
     return system.exists(located)
@@ -24,16 +31,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, located = resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(located) or []]
+
+
 def marked_folders(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The sorted names of the subfolders that hold a marker file."""
-    system, pattern = resolve(spark, f"{folder}/*/{marker}")
-    found = system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    return sorted(path.split("/")[-2] for path in matching(spark, f"{folder}/*/{marker}"))
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    system, located = resolve(spark, path)
-    if not system.rename(located, resolve(spark, new_path)[1]):
+    """Move a file or folder, creating the folders above its new place as needed."""
+    (system, located), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    if not (system.mkdirs(target.getParent()) and system.rename(located, target)):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 

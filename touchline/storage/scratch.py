@@ -27,9 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    parent = _enclosing_folder.get() or f"{shared_folder(spark)}/touchline"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, by default in the shared folder."""
+    parent = parent or _enclosing_folder.get() or f"{shared_folder(spark)}/touchline"
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -50,9 +50,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 class Scratch:
     """Intermediate tables that are needed only inside a `with` block, which then removes them."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        self._folder = new_folder(spark, purpose, parent)
 
     def __enter__(self) -> Scratch:
         return self
