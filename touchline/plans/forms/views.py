@@ -14,7 +14,7 @@ from touchline.functions.text import folded
 from touchline.functions.times import DAY, instant
 from touchline.operators.joins import count_copies, join_skewed
 from touchline.operators.tallies import sums, weighted_sums
-from touchline.plans.forms.requirement import forms_requirement
+from touchline.plans.forms.requirement import chosen_forms, forms_requirement
 from touchline.sources.tables import Tables
 
 # The seasons listed when the caller names none.
@@ -47,7 +47,7 @@ def forms_anomalies(spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_C
     """Superseded forms that are still active, with whom to contact about them."""
     columns = (*_FORM_AND_COACH, "rn", "reg_status_dup_indicator", "bgc_status_dup_indicator")
     stale = (F.col("rn") > 1) & (REG.is_active() | BGC.is_active())
-    return forms_requirement(Tables(spark, data_dir), clock, columns, keep=stale)
+    return chosen_forms(Tables(spark, data_dir), clock, columns, keep=stale)
 
 
 def forms_deep_versions(
@@ -55,7 +55,7 @@ def forms_deep_versions(
 ) -> DataFrame:
     """Every version behind a member's two newest in a season: forms created again and again."""
     columns = (*_FORM_AND_COACH, "registration_status", "created_date", "rn")
-    return forms_requirement(Tables(spark, data_dir), clock, columns, keep=F.col("rn") > 2)
+    return chosen_forms(Tables(spark, data_dir), clock, columns, keep=F.col("rn") > 2)
 
 
 def forms_for_listed_seasons(
@@ -69,7 +69,7 @@ def forms_for_listed_seasons(
     listed = tables.registrations.where(F.col("season_id").isin(list(season_ids)))
     statuses = ("season_activation_status", "registration_status", "bgc_status")
     columns = (*_FORM_AND_COACH, *statuses, "rn")
-    return forms_requirement(tables.replace(registrations=listed), clock, columns)
+    return chosen_forms(tables.replace(registrations=listed), clock, columns)
 
 
 def forms_for_member(
@@ -82,7 +82,7 @@ def forms_for_member(
     """The full report rows of one member, optionally in one program, for a support request."""
     tables = Tables(spark, data_dir)
     is_member = F.col("member_id") == member_id
-    # With the person known beforehand, every large table is narrowed during its scan.
+    # With the person known beforehand, Parquet can skip most of every large table.
     member = tables.org_members.where(is_member).first()
     is_person = F.col("person_id") == (member.person_id if member else None)
     own = tables.replace(
@@ -91,8 +91,9 @@ def forms_for_member(
         persons=tables.persons.where(is_person),
         accounts=tables.accounts.where(is_person),
     )
-    in_program = None if program_id is None else F.col("program_id") == program_id
-    return forms_requirement(own, clock, keep=in_program)
+    if program_id is not None:
+        own = own.replace(programs=tables.programs.where(F.col("program_id") == program_id))
+    return forms_requirement(own, clock)
 
 
 def forms_recent_bgc_inactive(
@@ -104,7 +105,7 @@ def forms_recent_bgc_inactive(
     recent = tables.registrations.where(F.col("last_modified_date") >= instant(clock.now - DAY))
     columns = (*_FORM_AND_COACH, "bgc_status", "last_modified_eastern", "rn")
     switched_off = F.col(BGC.flag) == 0
-    return forms_requirement(tables.replace(registrations=recent), clock, columns, switched_off)
+    return chosen_forms(tables.replace(registrations=recent), clock, columns, switched_off)
 
 
 def forms_counts(spark: SparkSession, data_dir: str) -> DataFrame:
