@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,67 +13,101 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.times import week_start
 from touchline.operators.frames import no_rows
-from touchline.operators.joins import without_keys_of
+from touchline.operators.joins import with_keys_of, without_keys_of
 from touchline.storage import files
 from touchline.storage.partitions import replace_partitions
 from touchline.storage.scratch import Scratch
 
 
+class _Part(NamedTuple):
+    """A folder with the rows that the batches from `first` to `last` brought for one week."""
+
+    week: str
+    first: int
+    last: int
+
+
 class WeeklyTable:
-    """Parquet partitioned by the week of a non-null time and by the batch that brought a row.
+    """Parquet partitioned by the week of a non-null time and by the batches that brought a row.
 
-    A batch that is run again replaces its own partitions, so it never adds a row twice.
+    A batch that is run again replaces its own partitions, so it never adds a row twice. To keep
+    folders from piling up, every `merge_every`-th batch writes the rows of the last `merge_every`
+    along with its own, every such merge in turn does so with the merges before, and so on. A row
+    is thus rewritten a logarithmic number of times. Merged folders are no longer read, and may be
+    expired once a later batch has ended.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, time: str, merge_every: int = 10
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._time = time
+        self._merge_every = merge_every
 
     def read(self) -> DataFrame:
-        return self._read_weeks(self._stored_weeks()).select(*self._schema.names)
+        return self._read(self._parts())
 
     def read_near(
         self, rows: DataFrame, before_batch: int, margin: timedelta = timedelta()
     ) -> DataFrame:
         """What earlier batches stored in the weeks within `margin`, at most a week, of the rows."""
-        weeks = self._stored_weeks()
-        if weeks:
+        weeks = []
+        if files.exists(self._spark, self._folder):
             time, shift = F.col(self._time), F.lit(margin)
-            near = F.array(_week(time - shift), _week(time), _week(time + shift))
-            touched = rows.select(F.explode(near).alias("week")).distinct().collect()
-            weeks = sorted({f"week={row.week}" for row in touched}.intersection(weeks))
-        earlier = self._read_weeks(weeks).where(F.col("batch") < before_batch)
-        return earlier.select(*self._schema.names)
+            near = F.array(week_of(time - shift), week_of(time), week_of(time + shift))
+            weeks = [str(week) for (week,) in rows.select(F.explode(near)).distinct().collect()]
+        return self._read(self._parts(weeks, before_batch) if weeks else [])
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        place = {"week": _week(F.col(self._time)), "batch": F.lit(batch)}
-        placed = rows.select(*self._schema.names).withColumns(place)
-        replace_partitions(placed, self._folder, *place)
+        merged = 1
+        while (batch + 1) % (merged * self._merge_every) == 0:
+            merged *= self._merge_every
+        first, rows = F.lit(batch), rows.select(*self._schema.names)
+        if merged > 1:
+            due = [part for part in self._parts(before=batch) if part.first > batch - merged]
+            weeks = [week for week, n in Counter(part.week for part in due).items() if n > 1]
+            rows = rows.union(self._read([part for part in due if part.week in weeks]))
+            is_merged = week_of(F.col(self._time)).cast("string").isin(weeks)
+            first = F.when(is_merged, batch + 1 - merged).otherwise(batch)
+        batches = F.concat_ws("-", first, F.lit(batch))
+        place = {"week": week_of(F.col(self._time)), "batches": batches}
+        replace_partitions(rows.withColumns(place), self._folder, *place)
 
     def append_unseen(self, batch: int, rows: DataFrame) -> None:
         """Append each distinct row that no earlier batch has stored, however long ago that was."""
-        distinct = rows.select(*self._schema.names).distinct()
-        if not self._stored_weeks():
+        names = self._schema.names
+        distinct = rows.select(*names).distinct()
+        if not files.exists(self._spark, self._folder):
             self.append(batch, distinct)
             return
         with Scratch(self._spark, "unseen-rows") as scratch:
             distinct = scratch.materialize(distinct)
-            seen = self.read_near(distinct, batch)
-            self.append(batch, without_keys_of(distinct, seen, self._schema.names))
-
-    def _stored_weeks(self) -> list[str]:
-        names = files.children(self._spark, self._folder)
-        return [name for name in names if name.startswith("week=")]
-
-    def _read_weeks(self, weeks: list[str]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("week", "date").add("batch", "long")
-        if not weeks:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*[f"{self._folder}/{week}" for week in weeks])
-
-
-def _week(time: Column) -> Column:
+            # An anti-join would shuffle the stored weeks; this way round they are only scanned.
+            seen = with_keys_of(self.read_near(distinct, batch), distinct, names)
+            self.append(batch, without_keys_of(distinct, scratch.materialize(seen), names))
+
+    def _parts(self, weeks: Sequence[str] = ("*",), before: float = float("inf")) -> list[_Part]:
+        """The folders of batches before a number, but for those that a later one includes."""
+        found, pattern = [], f"{self._folder}/week={{{','.join(weeks)}}}/batches=*"
+        for path in files.matching(self._spark, pattern):
+            week, batches = (name.partition("=")[2] for name in path.split("/")[-2:])
+            found.append(_Part(week, *map(int, batches.split("-"))))
+        live, included_from = [], {}
+        for part in sorted(found, key=lambda part: -part.last):
+            if part.last < included_from.get(part.week, before):
+                live.append(part)
+                included_from[part.week] = part.first
+        return live
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return no_rows(self._spark, self._schema)
+        paths = ["{}/week={}/batches={}-{}".format(self._folder, *part) for part in parts]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def week_of(time: Column) -> Column:
+    """The date under which a time is filed."""
     return week_start(time.cast("date"))

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from touchline import codes
 from touchline.entities.mail import mails
-from touchline.functions.times import time_slot
+from touchline.functions.times import WEEK, time_slot
 from touchline.operators.frames import union_all
 from touchline.operators.tallies import sums
 from touchline.sources.schemas import COUNT, TEXT, TIME, record
-from touchline.storage.keyed_table import KeyedTable
+from touchline.storage.scratch import Scratch
+from touchline.storage.weekly_table import WeeklyTable, week_of
 from touchline.streaming.runs import Pace, StreamRun
 
-BURSTS = record(address=TEXT, first_sent=TIME, last_sent=TIME, codes_sent=COUNT)
+BURST = ["address", "first_sent", "last_sent", "codes_sent"]
+# A `change` of 1 enters a burst and -1 withdraws it. Both are filed in every week that it spans.
+LEDGER = record(
+    address=TEXT, first_sent=TIME, last_sent=TIME, codes_sent=COUNT, change=COUNT, filed_at=TIME
+)
 
 # A longer pause between two codes ends a burst.
 LONGEST_PAUSE = timedelta(minutes=10)
@@ -31,20 +36,25 @@ def stream_verification_bursts(
 ) -> DataFrame:
     """Keep every address's bursts of verification codes, and return those of at least `min_codes`.
 
-    Short bursts are stored too, since a late mail may extend one or join two. Mail is first counted
-    in slots as long as the longest pause, so even a flooded address has at most 144 rows a day when
-    its bursts are put together.
+    Short bursts are stored too, since a late mail may extend one or join two. A batch reads only
+    the weeks that it reaches and appends only what it changes. Mail is first counted in slots as
+    long as the longest pause, so even a flooded address has at most 144 rows a day.
     """
     run = StreamRun(spark, "verification_bursts", data_dir, output_dir, pace)
-    table = KeyedTable(spark, f"{run.folder}/table", BURSTS, ["address", "first_sent"])
+    ledger = WeeklyTable(spark, f"{run.folder}/table", LEDGER, "filed_at")
     arriving = mails(run.streaming("email_logs"), codes.VERIFICATION_CODE).dropna()
 
     def on_batch(new_mail: DataFrame, batch: int) -> None:
-        pieces = _assign_bursts(union_all([_within_reach(table, new_mail), _slots(new_mail)]))
-        table.commit(batch, _changed_bursts(pieces), removed=F.col("codes_sent") == 0)
+        with Scratch(spark, "new-codes") as scratch:
+            slots = scratch.materialize(_slots(new_mail))
+            times = slots.select(F.explode(F.array("first_sent", "last_sent")).alias("filed_at"))
+            near = ledger.read_near(times, batch, margin=LONGEST_PAUSE)
+            stored = _standing(near.join(slots, "address", "left_semi")).select(*BURST).distinct()
+            ledger.append(batch, _in_every_week(_changes(stored, slots)))
 
     run.drain(arriving, on_batch)
-    return table.read().where(F.col("codes_sent") >= min_codes)
+    long_enough = ledger.read().where(F.col("codes_sent") >= min_codes)
+    return _standing(long_enough.where("filed_at = first_sent")).select(*BURST)
 
 
 def _slots(new_mail: DataFrame) -> DataFrame:
@@ -52,43 +62,31 @@ def _slots(new_mail: DataFrame) -> DataFrame:
         F.min("date_created").alias("first_sent"),
         F.max("date_created").alias("last_sent"),
         F.count("*").alias("codes_sent"),
-        F.lit(True).alias("is_new"),
     )
 
 
-def _within_reach(table: KeyedTable, new_mail: DataFrame) -> DataFrame:
-    """The stored bursts that had not ended before the earliest new mail to their address."""
-    earliest = new_mail.groupBy("address").agg(F.min("date_created").alias("earliest"))
-    return (
-        table.read()
-        .join(earliest, "address")
-        .where(F.col("last_sent") + F.lit(LONGEST_PAUSE) >= F.col("earliest"))
-        .select(*BURSTS.names, F.lit(False).alias("is_new"))
-    )
+def _standing(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*BURST, "filed_at").agg(*sums("change")).where("change > 0")
 
 
-def _assign_bursts(pieces: DataFrame) -> DataFrame:
-    """Give pieces that overlap or follow each other closely the same `burst_start`."""
+def _changes(stored: DataFrame, slots: DataFrame) -> DataFrame:
+    """The entries that turn the stored bursts into those with the new mail added."""
     in_order = Window.partitionBy("address").orderBy("first_sent")
     reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_sent") <= reach + F.lit(LONGEST_PAUSE)
-    opened = pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("first_sent")))
-    return opened.withColumn("burst_start", F.max("opens").over(in_order))
-
-
-def _changed_bursts(pieces: DataFrame) -> DataFrame:
-    """The bursts that got new mail, and with 0 codes the stored ones that these have absorbed."""
-    absorbed = ~F.col("is_new") & (F.col("first_sent") != F.col("burst_start"))
-    share = F.struct(F.col("burst_start").alias("first_sent"), "codes_sent", "is_new")
-    emptied = F.struct("first_sent", F.lit(0).alias("codes_sent"), F.lit(True).alias("is_new"))
-    entries = F.when(absorbed, F.array(share, emptied)).otherwise(F.array(share))
-    return (
-        pieces.select("address", "last_sent", F.inline(entries))
+    bursts = (
+        union_all([stored, slots])
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("first_sent")))
+        .withColumn("first_sent", F.max("opens").over(in_order))
         .groupBy("address", "first_sent")
-        .agg(
-            F.max("last_sent").alias("last_sent"),
-            *sums("codes_sent"),
-            F.bool_or("is_new").alias("changed"),
-        )
-        .where("changed")
+        .agg(F.max("last_sent").alias("last_sent"), *sums("codes_sent"))
     )
+    entries = [bursts.withColumn("change", F.lit(1)), stored.withColumn("change", F.lit(-1))]
+    return union_all(entries).groupBy(*BURST).agg(*sums("change")).where("change != 0")
+
+
+def _in_every_week(entries: DataFrame) -> DataFrame:
+    first, last = (F.unix_date(week_of(F.col(time))) for time in ("first_sent", "last_sent"))
+    weeks = entries.withColumn("day", F.explode(F.sequence(first, last, F.lit(WEEK.days))))
+    week_begins = F.date_from_unix_date("day").cast("timestamp_ntz")
+    return weeks.withColumn("filed_at", F.greatest("first_sent", week_begins))

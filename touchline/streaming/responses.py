@@ -10,7 +10,7 @@ from touchline.entities.forms import BGC
 from touchline.entities.mail import address_holders, mails
 from touchline.functions.times import DAY, time_slot
 from touchline.operators.frames import union_all
-from touchline.operators.joins import join_skewed
+from touchline.operators.joins import join_skewed, narrow_to
 from touchline.sources.schemas import ID, TEXT, TIME, record
 from touchline.sources.tables import Tables
 from touchline.storage.scratch import Scratch
@@ -45,7 +45,7 @@ def stream_reminder_responses(
 
     def on_batch(arrivals: DataFrame, batch: int) -> None:
         with Scratch(spark, "new-events") as scratch:
-            new = scratch.materialize(_by_address(arrivals, run.tables))
+            new = scratch.materialize(_by_address(arrivals, run.tables, scratch))
             earlier = events.read_near(new, batch, margin=DAY)
             pairs = union_all([_pair(new, union_all([new, earlier])), _pair(earlier, new)])
             responses.append_unseen(batch, pairs)
@@ -55,10 +55,17 @@ def stream_reminder_responses(
     return responses.read()
 
 
-def _by_address(arrivals: DataFrame, tables: Tables) -> DataFrame:
-    """Each distinct reminder, and each submission under every address of its coach."""
+def _by_address(arrivals: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
+    """Each distinct reminder, and each submission under every address of its coach.
+
+    The steps are stored, so that a small batch filters members and contacts during their scan.
+    """
+    arrivals = scratch.materialize(arrivals)
     submissions = join_skewed(tables.org_members, arrivals.drop("address"), "member_id")
-    addressed = join_skewed(submissions, address_holders(tables), "person_id")
+    submissions = scratch.materialize(submissions)
+    contacts = narrow_to(tables.contact_methods, submissions, "person_id")
+    holders = address_holders(tables.replace(contact_methods=contacts))
+    addressed = join_skewed(submissions, holders, "person_id")
     reminders = arrivals.where(F.col("address").isNotNull()).distinct()
     return addressed.select(*_EVENTS.names).unionByName(reminders)
 
