@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import codes
 from touchline.entities.forms import REG
 from touchline.entities.mail import address_holders, mails
 from touchline.functions.times import seconds_between
-from touchline.operators.frames import union_all
 from touchline.operators.joins import join_skewed
 from touchline.operators.timelines import events_in_spans
 from touchline.sources.tables import Tables
 from touchline.storage.scratch import Scratch, materialize
 
+# Addresses are in one tier if their numbers of reminders have the same logarithm to this base.
+_TIER_BASE = 8.0
+
 
 def last_reminder_before_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each submitted registration, how many reminders it took and when the last one went out.
 
-    Copying an address's reminders to each of its holders would be quadratic for a shared inbox.
-    So a form is looked up in up to two timelines: that of its coach's busiest shared address, which
-    all holders use, and the coach's own, with whatever their other addresses add.
+    Copying an address's reminders to each of its holders would be quadratic for shared inboxes. So
+    a person's addresses are put in tiers by how busy they are, and each tier has a timeline of the
+    times that it adds to the busier ones. Persons whose addresses agree down to a tier share its
+    timeline, whatever quieter addresses they have. A form is looked up in each of its coach's.
     """
     tables = Tables(spark, data_dir)
     sent = mails(tables, codes.REG_REMINDER).select("address", F.col("date_created").alias("at"))
     with Scratch(spark, "reminded-addresses") as scratch:
         reminders = scratch.materialize(sent.dropna().distinct())
-        holders = scratch.materialize(address_holders(tables))
-        shared = materialize(_of_shared_addresses(reminders, holders), "shared-reminders")
-        inboxes = scratch.materialize(_busiest_addresses(holders, shared))
-        own = materialize(_own_reminders(reminders, holders, inboxes, shared), "own-reminders")
-        waits = materialize(_waits(tables, inboxes), "form-waits")
-    return events_in_spans(waits, union_all([shared, own]), ["inbox", "person_id"]).select(
+        tier = F.floor(F.log(_TIER_BASE, F.count("*"))).alias("tier")
+        tiers = reminders.groupBy("address").agg(tier)
+        held = scratch.materialize(join_skewed(address_holders(tables), tiers, "address"))
+        timelines = scratch.materialize(_timelines(held))
+        times = materialize(_added_times(timelines, held, reminders), "reminder-times")
+        waits = materialize(_waits(tables, timelines), "form-waits")
+    return events_in_spans(waits, times, ["timeline"]).select(
         F.col("span_id").alias("registration_id"),
         F.col("events").alias("reminders"),
         F.col("last_event").alias("last_reminder_at"),
@@ -40,44 +44,42 @@ def last_reminder_before_submission(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def _of_shared_addresses(reminders: DataFrame, holders: DataFrame) -> DataFrame:
-    """The reminder times of each `inbox` that several persons hold."""
-    shared = holders.groupBy("address").count().where(F.col("count") > 1)
-    reaching_many = join_skewed(reminders, shared, "address", "left_semi")
-    return reaching_many.withColumnRenamed("address", "inbox")
-
+def _timelines(held: DataFrame) -> DataFrame:
+    """Per person and tier its `timeline`, and the `busier` ones before it.
 
-def _busiest_addresses(holders: DataFrame, shared: DataFrame) -> DataFrame:
-    """Per person with a shared address, the `inbox` that has the most reminders."""
-    sizes = shared.groupBy(F.col("inbox").alias("address")).count()
-    return (
-        join_skewed(holders, sizes, "address")
-        .groupBy("person_id")
-        .agg(F.max_by("address", "count").alias("inbox"))
+    A timeline is named by a 128-bit hash of the set of addresses down to its tier.
+    """
+    halves = ("left", "right")
+    per_tier = held.groupBy("person_id", "tier").agg(
+        *[F.bit_xor(F.xxhash64(F.lit(half), "address")).alias(half) for half in halves]
     )
+    downwards = Window.partitionBy("person_id").orderBy(F.desc("tier"))
+    timeline = F.struct(*[F.bit_xor(half).over(downwards).alias(half) for half in halves])
+    busier = F.collect_list("timeline").over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    return per_tier.withColumn("timeline", timeline).withColumn("busier", busier).drop(*halves)
 
 
-def _own_reminders(
-    reminders: DataFrame, holders: DataFrame, inboxes: DataFrame, shared: DataFrame
-) -> DataFrame:
-    """The distinct times at which a person was reminded, but not in their shared inbox."""
-    addresses = join_skewed(holders, inboxes, "person_id", "left")
-    others = addresses.where(~F.col("address").eqNullSafe(F.col("inbox")))
-    reached = join_skewed(reminders, others, "address").drop("address")
-    return join_skewed(reached, shared, ["inbox", "at"], "left_anti").drop("inbox").distinct()
+def _added_times(timelines: DataFrame, held: DataFrame, reminders: DataFrame) -> DataFrame:
+    """The times of each timeline that no busier one has, worked out for just one of its persons."""
+    one_person = F.min("person_id").alias("person_id")
+    once = timelines.groupBy("timeline", "tier", "busier").agg(one_person)
+    reached = join_skewed(reminders, join_skewed(held, once, ["person_id", "tier"]), "address")
+    times = reached.select("timeline", "at", "busier").distinct()
+    plain = times.drop("busier")
+    known = times.withColumn("busier", F.explode("busier")).join(
+        plain.toDF("busier", "at"), ["busier", "at"], "left_semi"
+    )
+    return plain.join(known, ["timeline", "at"], "left_anti")
 
 
-def _waits(tables: Tables, inboxes: DataFrame) -> DataFrame:
-    """Each form's span from creation to submission, once per timeline that applies to it."""
+def _waits(tables: Tables, timelines: DataFrame) -> DataFrame:
+    """Each form's span from creation to submission, once per timeline or once without any."""
     in_order = F.col("submitted_date") >= F.col("created_date")
     forms = tables.registrations.where(REG.is_active() & in_order)
-    members = join_skewed(tables.org_members, inboxes, "person_id", "left")
-    own = F.struct(F.lit(None).alias("inbox"), "person_id")
-    shared = F.struct("inbox", F.lit(None).alias("person_id"))
-    timelines = F.when(F.isnull("inbox"), F.array(own)).otherwise(F.array(own, shared))
+    members = join_skewed(tables.org_members, timelines, "person_id")
     return join_skewed(forms, members, "member_id", "left").select(
         F.col("registration_id").alias("span_id"),
         F.col("created_date").alias("start"),
         F.col("submitted_date").alias("end"),
-        F.inline(timelines),
+        "timeline",
     )
