@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -19,7 +19,10 @@ from touchline.jobs.export import WRITERS
 from touchline.jobs.reports import DAILY_VOLUME, REPORTS
 from touchline.jobs.runner import run_report
 from touchline.session import build_session
-from touchline.sources.database import extract_snapshot
+from touchline.sources.database import database_source, extract_snapshot
+from touchline.sources.database_layout import changed_layout
+from touchline.sources.incremental import refresh
+from touchline.storage.publishing import publishing
 from touchline.storage.scratch import cleaning_up
 from touchline.streaming.runs import Pace
 
@@ -58,10 +61,23 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     day = options.date or Clock.at().now.date()
-    snapshot = extract_snapshot(spark, options.output, day, readers_per_table=options.readers)
+    snapshot = extract_snapshot(spark, options.output, day, **_database_access(options))
     log.info("the snapshot %s is complete", snapshot.folder)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    source = database_source(spark, **_database_access(options))
+    cutoff, overlap = Clock.at(options.now).now, timedelta(days=options.overlap_days)
+    copies = refresh(spark, source, options.output, cutoff, overlap)
+    for counts in copies.select("table_name", "fetched_rows", "stored_rows").collect():
+        log.info("%s: %d rows fetched, %d stored", *counts)
+
+
+def _database_access(options: argparse.Namespace) -> dict[str, object]:
+    changes = dict(change.partition("=")[::2] for change in options.column)
+    return {"readers_per_table": options.readers, "layout": changed_layout(changes)}
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query. A job keeps its own tables in the output folder; any other result is written."""
     given = {**vars(options), "output_dir": options.output}
@@ -72,7 +88,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         given["pace"] = Pace(options.files_per_batch, options.interval)
     rows = options.query(spark, options.data, **{name: given[name] for name in wanted})
     if "output_dir" not in wanted:
-        WRITERS[options.format](rows, f"{options.output}/{options.name}")
+        with publishing(spark, f"{options.output}/{options.name}") as draft:
+            WRITERS[options.format](rows, draft)
     log.info("%s is done; see %s", options.name, options.output)
 
 
@@ -95,7 +112,14 @@ def _parser() -> argparse.ArgumentParser:
     extract.set_defaults(action=_extract)
     extract.add_argument("--output", required=True, help="folder that holds the snapshots")
     extract.add_argument("--date", type=parse_date, help="the snapshot's date; by default today")
-    extract.add_argument("--readers", type=int, default=8, help="connections for each table")
+    _add_database_access(extract)
+
+    recent = commands.add_parser("refresh", help="fetch only recent mail and registrations")
+    recent.set_defaults(action=_refresh)
+    recent.add_argument("--output", required=True, help="folder that holds the two copies")
+    recent.add_argument("--now", type=_parse_time, help="the cutoff in UTC; by default the present")
+    recent.add_argument("--overlap-days", type=int, default=30, help="how late a row may come")
+    _add_database_access(recent)
 
     run = commands.add_parser("run", help="run any query, job or stream by name")
     queries = run.add_subparsers(dest="name", required=True, metavar="NAME")
@@ -106,6 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_database_access(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--readers", type=int, default=8, help="connections for each table")
+    parser.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        metavar="TABLE.COLUMN=NAME",
+        help="the database's name for a column; without a name the column is left null",
+    )
+
+
 def _add_clock(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--date", help="report date, YYYY-MM-DD; by default yesterday")
     parser.add_argument("--now", type=_parse_time, help="current time in UTC, to repeat a run")
@@ -129,13 +164,15 @@ def _add_parameters(parser: argparse.ArgumentParser, query: Query) -> None:
             kind = get_args(kind)[0]
         many = get_origin(kind) is Collection
         kind = get_args(kind)[0] if many else kind
+        # Which seasons or leagues a report covers is always for the caller to say.
+        required = many or parameter.default is parameter.empty
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             type={date: parse_date, datetime: _parse_time}.get(kind, kind),
             nargs="+" if many else None,
-            required=parameter.default is parameter.empty,
+            required=required,
             default=parameter.default,
-            help=None if parameter.default is parameter.empty else "by default %(default)s",
+            help=None if required else "by default %(default)s",
         )
 
 
