@@ -13,6 +13,7 @@ PHONE_CONTACTS = ("HMFON", "WKFON", "CLFON", "OFON")
 
 # registrations.registration_status and registrations.bgc_status
 COMPLETED_PREVIOUSLY = "Completed_Previously"
+NOT_REQUIRED = "Not_Required"
 DONE_STATUSES = ("Provided", "Provided_HardCopy", COMPLETED_PREVIOUSLY)
 
 # coach_classes.course_id and coach_classes.overall_status_id

@@ -107,6 +107,10 @@ def visiting_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
         join_skewed(member_roles(tables), members, "member_id")
         .transform(join_skewed, with_season_program(tables.divisions, tables), "division_id")
         .where(F.col("member_org_id") != F.col("org_id"))
-        .groupBy("season_id", "org_id", "member_org_id")
-        .agg(F.sum("roles").alias("associations"), F.count_distinct("member_id").alias("coaches"))
+        .groupBy("season_id", "org_id")
+        .agg(
+            F.sum("roles").alias("associations"),
+            F.count_distinct("member_id").alias("coaches"),
+            F.count_distinct("member_org_id").alias("home_organizations"),
+        )
     )

@@ -1,5 +1,5 @@
-SELECT a.season_id, p.org_id, m.org_id AS member_org_id,
-       count(*) AS associations, count(DISTINCT m.member_id) AS coaches
+SELECT a.season_id, p.org_id, count(*) AS associations, count(DISTINCT m.member_id) AS coaches,
+       count(DISTINCT m.org_id) AS home_organizations
 FROM ${associations} a
 JOIN programs p ON p.program_id = a.program_id
 JOIN org_members m ON m.member_id = a.member_id
