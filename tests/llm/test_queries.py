@@ -136,4 +136,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert Counter((row.doc_id, row.text, row.n_chars, row[5:]) for row in results[3]) == Counter(
         (n, text, len(text), ("mine",) * len(clashing)) for n, text in clean.items()
     )
-    assert set(ids[4]) == set(clean)
+    pieces = sorted(results[4], key=lambda piece: piece.piece)
+    assert {n: b"".join(one.ids for one in pieces if one.doc_id == n) for n in ids[4]} == {
+        n: packed([*library_ids(BYTE_FILE, text), 2]) for n, text in clean.items()
+    }

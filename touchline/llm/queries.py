@@ -59,23 +59,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes in the training sequences, with a checksum of it."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their ids and a checksum."""
     pieces = packing.cut_pieces(
         docs,
         tokenizer_path(BYTE_TOKENIZER, tokenizer_dir),
         capacity=SEQUENCE_TOKENS,
         end_id=END_OF_DOCUMENT,
     )
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(summed, capacity=SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The packing plan of all documents."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of every document goes in the training sequences."""
+    pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
 def document_token_counts(
