@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the one before kept, and the data folder. All but
 the last return the columns that they were given, whatever their names, with `n_chars` kept true to
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import language_id, line_dedup, quality, queries, simhash
+from touchline.llm import language_id, line_dedup, packing, quality, queries, simhash
 from touchline.llm.columns import unused_prefix
 from touchline.storage.scratch import materialize
 
@@ -64,9 +64,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row's tokens into pieces and place them in sequences, one result row per piece.
 
+    Pieces carry their token `ids`, which `packing.assemble_sequences` joins into whole sequences.
     A null or empty text is the end-of-document token alone, and a long one has several pieces.
     """
-    return queries.packing_plan(docs)
+    return packing.pack_pieces(queries.training_pieces(docs), capacity=queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
