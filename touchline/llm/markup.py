@@ -28,8 +28,10 @@ _WRAPPERS = frozenset(("html", "body", "main"))
 _FURNITURE_WORDS = (
     "ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|popup|"
     "modal|nav|navbar|navigation|menu|breadcrumbs?|pagination|masthead|footer|contentinfo|sidebar|"
-    "complementary|related|share|social|comments?"
+    "complementary|related|share|social|comments?|replies|subscribe|toolbar|topbar|copyright"
 )
+# Names that start like this describe a page's layout or topic, whatever follows.
+_OTHER_NAMES = "has|with|no|layout|content|tag|category"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -40,8 +42,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _FURNITURE_NAME = re.compile(
-    rf"(?!(?:has|with|no|tag|category)[-_])(?:.*[-_])?(?:{_FURNITURE_WORDS})(?:[-_\d].*)?"
+    rf"(?!(?:{_OTHER_NAMES})[-_])(?:.*[-_])?(?:{_FURNITURE_WORDS})(?:[-_\d].*)?"
 )
+_HEADER_NAME = re.compile("(?:(?:site|top|main|global)[-_]?)?header")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _FURNITURE, _FORM, _LINK, _ARTICLE, _MAIN = (1 << bit for bit in range(5))
 
@@ -144,18 +147,18 @@ def _inner_state(state: int, name: str, attributes: str) -> int:
     if name == "article":
         # Some sites wrap the whole page in one form.
         state = state & ~_FORM | _ARTICLE
-    if name in _FURNITURE_ELEMENTS or (values and name not in _WRAPPERS and _is_furniture(values)):
-        state |= _FURNITURE
-    is_header = "header" in (name, values.get("id"), values.get("class"))
-    if is_header and not state & (_ARTICLE | _MAIN):
+    if name not in _WRAPPERS and _is_furniture(name, values, state & (_ARTICLE | _MAIN) > 0):
         state |= _FURNITURE
     return state | _LINK if name == "a" and "href" in values else state
 
 
-def _is_furniture(values: dict[str, str]) -> bool:
+def _is_furniture(element: str, values: dict[str, str], in_content: bool) -> bool:
+    """A header is furniture only outside the content, whose own header holds its title."""
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
     return (
-        "hidden" in values
+        element in _FURNITURE_ELEMENTS
+        or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
         or any(map(_FURNITURE_NAME.fullmatch, names))
+        or (not in_content and any(map(_HEADER_NAME.fullmatch, [element, *names])))
     )
