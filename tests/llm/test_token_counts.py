@@ -25,13 +25,13 @@ def test_chunks_add_up_to_the_whole_text_wherever_the_seams_fall(spark, path):
     assert max(row.n_chunks for row in counted) > 10
 
 
-def test_overlaps_widen_until_they_span_an_unbroken_run(spark):
+def test_overlaps_widen_only_around_an_unbroken_run(spark):
     plain = prose(1, 3_000)
     rows = [(1, plain), (2, f"{plain[:950]}{'ab' * 100}{plain[1150:]}")]
     counted = count_tokens(documents(spark, rows), BYTE_FILE, chunk_chars=100, overlap_chars=40)
     first, second = counted = sorted(counted.collect())
     assert_exact(counted, rows, BYTE_FILE)
-    assert 1 < second.n_chunks < first.n_chunks
+    assert first.n_chunks - 4 < second.n_chunks < first.n_chunks
 
 
 def test_a_very_long_text_is_chunked_by_default(spark):

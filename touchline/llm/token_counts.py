@@ -28,6 +28,7 @@ from touchline.operators.joins import count_copies, join_skewed
 from touchline.storage.scratch import Scratch, materialize
 
 WIDENING = 8
+_WIDEST_OVERLAP = 1 << 30
 _BOUNDARIES = pa.map_(pa.int32(), pa.int64())
 
 
@@ -42,8 +43,8 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: its id, `n_bytes`, `n_tokens` and `n_chunks`.
 
-    Texts of up to `chunk_chars` are counted where they are read. A longer one whose chunks cannot
-    all be spliced is tried again with wider overlaps, in the end as a single chunk.
+    Texts of up to `chunk_chars` are counted where they are read. Where chunks of a longer one
+    cannot be spliced, the span between the nearest splices is tried again with wider overlaps.
 
     A null or empty text has no tokens, and special strings in a text count as one token each. Ids
     may be null or repeat, an empty table gives an empty result, and other columns are ignored.
@@ -53,30 +54,38 @@ def count_tokens(
     shared = share_tokenizer(docs.sparkSession, tokenizer_file)
     text = text_of(text_column)
     huge = F.length(text) > chunk_chars
-    counts = [
-        docs.where(~huge).select(
-            F.col(id_column).alias("id"),
-            F.octet_length(text).cast("long").alias("n_bytes"),
-            _token_count(text, shared).alias("n_tokens"),
-            F.lit(1).cast("long").alias("n_chunks"),
-        )
-    ]
-    waiting = docs.where(huge).select(row_key(id_column, text).alias("row"), text.alias("text"))
-    with Scratch(docs.sparkSession, "unaligned-texts") as scratch:
+    ordinary = docs.where(~huge).select(
+        id_column,
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        _token_count(text, shared).alias("n_tokens"),
+        F.lit(1).cast("long").alias("n_chunks"),
+    )
+    texts = docs.where(huge).select(row_key(id_column, text).alias("row"), text.alias("text"))
+    return ordinary.union(_count_in_chunks(texts, shared, chunk_chars, overlap_chars))
+
+
+def _count_in_chunks(
+    texts: DataFrame, shared: Broadcast[str], size: int, overlap: int
+) -> DataFrame:
+    """Settle spans of the texts until none is left. A `span` is named by where it starts."""
+    spans, attempts = texts.withColumn("span", F.lit(0).cast("long")), []
+    with Scratch(texts.sparkSession, "unaligned-spans") as scratch:
         while True:
-            chunks = _encode_chunks(waiting, shared, chunk_chars, overlap_chars)
-            spliced = materialize(_splice(chunks), "token-counts")
-            counts.append(
-                spliced.where("aligned")
-                .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-                .select("row.id", "n_bytes", "n_tokens", "n_chunks")
-            )
-            failed = spliced.where("not aligned").select("row")
-            if failed.isEmpty():
-                return union_all(counts).withColumnRenamed("id", id_column)
-            waiting = scratch.materialize(join_skewed(waiting, failed, "row", "left_semi"))
-            overlap_chars = min(overlap_chars * WIDENING, 1 << 30)
-            chunk_chars = max(chunk_chars, overlap_chars)
+            chunks = _encode_chunks(spans, shared, size, overlap)
+            attempts.append(materialize(_splice(chunks, size), "token-counts"))
+            unaligned = attempts[-1].where(F.col("n_tokens").isNull())
+            if unaligned.isEmpty():
+                break
+            spans = scratch.materialize(_cut_out(spans, unaligned))
+            overlap = min(overlap * WIDENING, _WIDEST_OVERLAP)
+            size = max(size, overlap)
+    totals = (
+        union_all(attempts)
+        .groupBy("row", "copies")
+        .agg(F.max("n_bytes"), F.sum("n_tokens"), F.count("n_tokens"))
+    )
+    each_copy = totals.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return each_copy.withColumn("row", F.col("row.id")).drop("copies")
 
 
 def _token_count(text: Column, shared: Broadcast[str]) -> Column:
@@ -106,7 +115,7 @@ def _encode_chunks(texts: DataFrame, shared: Broadcast[str], size: int, overlap:
     """Per chunk its `n_tokens`, and the boundaries in its overlaps at the `head` and the `tail`."""
     sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     cut = F.posexplode(_chunks(F.col("text"), size, overlap)).alias("place", "text")
-    chunks = count_copies(sized.select("row", "n_bytes", cut), "copies")
+    chunks = count_copies(sized.select("row", "span", "n_bytes", cut), "copies")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
@@ -142,22 +151,44 @@ def _boundaries(
     return found
 
 
-def _splice(chunks: DataFrame) -> DataFrame:
-    """Add up the tokens between each chunk's two splices; `aligned` if none of them is missing."""
-    in_order = Window.partitionBy("row").orderBy("place")
+def _splice(chunks: DataFrame, size: int) -> DataFrame:
+    """The stretches from one splice to the next, with their `start` and `end` within the span.
 
-    def tokens_before(own: str, neighbour: Column, without_neighbour: Column) -> Column:
-        splice = F.array_min(F.array_intersect(F.map_keys(own), F.map_keys(neighbour)))
-        return F.when(neighbour.isNull(), without_neighbour).otherwise(F.col(own)[splice])
+    A stretch has `n_tokens` if it lies within one chunk, and null if a seam in it has no splice.
+    """
+    in_order = Window.partitionBy("row", "span").orderBy("place")
+    before, after = F.lag("tail").over(in_order), F.lead("head").over(in_order)
+
+    def first_common(own: str, neighbour: Column) -> Column:
+        return F.array_min(F.array_intersect(F.map_keys(own), F.map_keys(neighbour)))
+
+    opens, closes = first_common("head", before), first_common("tail", after)
+    first_token = F.when(before.isNull(), 0).otherwise(F.col("head")[opens])
+    last_token = F.when(after.isNull(), F.col("n_tokens")).otherwise(F.col("tail")[closes])
+    origin = F.col("place").cast("long") * size
+    ends = {
+        "start": F.when(before.isNull(), 0).otherwise(origin + opens),
+        # A text has no more characters than bytes, so this reaches its end.
+        "end": F.when(after.isNull(), F.col("n_bytes")).otherwise(origin + size + closes),
+        "between": last_token - first_token,
+    }
+    return (
+        chunks.withColumns(ends)
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy("row", "span", "start", "n_bytes", "copies")
+        .agg(F.max("end").alias("end"), F.max("between").alias("n_tokens"))
+    )
 
-    first = tokens_before("head", F.lag("tail").over(in_order), F.lit(0))
-    last = tokens_before("tail", F.lead("head").over(in_order), F.col("n_tokens"))
+
+def _cut_out(spans: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The stretches as spans of their own, which is sound because both their ends are stable."""
+    listed = stretches.groupBy("row", "span").agg(
+        F.collect_list(F.struct("start", "end")).alias("stretches")
+    )
+    start, end = F.col("start"), F.col("end")
     return (
-        chunks.withColumn("between", last - first)
-        .groupBy("row", "n_bytes", "copies")
-        .agg(
-            F.sum("between").alias("n_tokens"),
-            F.count("*").alias("n_chunks"),
-            F.every(F.col("between").isNotNull()).alias("aligned"),
-        )
+        join_skewed(spans, listed, ["row", "span"])
+        .select("row", "span", "text", F.inline("stretches"))
+        .select("row", F.substring("text", start + 1, end - start), F.col("span") + start)
+        .toDF("row", "text", "span")
     )
