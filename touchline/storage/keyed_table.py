@@ -21,8 +21,11 @@ class KeyedTable:
     """Numbered Parquet folders: the whole table now and then, and only changed rows in between.
 
     A folder counts once its marker is written and is never touched again, so a writer that stops
-    leaves the last complete state readable. There must be one writer at a time. Folders older than
-    the newest whole one are no longer read and may be expired.
+    leaves the last complete state readable. There must be one writer at a time.
+
+    When more than `rewrite_every` folders are in use, the newest are merged, back to the oldest
+    that those after it outweigh. So a large table is not copied for a few changes, and a row is
+    rewritten a logarithmic number of times. Merged folders are no longer read and may be expired.
     """
 
     def __init__(
@@ -42,7 +45,7 @@ class KeyedTable:
     def last_commit(self) -> int:
         """The number of the newest complete commit, or -1 if there is none."""
         live = self._live_folders()
-        return int(live[-1].partition("-")[0]) if live else -1
+        return _number(live[-1]) if live else -1
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are grouped; the whole table is merely filtered."""
@@ -65,7 +68,19 @@ class KeyedTable:
         layers = len(self._live_folders())
         self._write_folder(number, _CHANGES if layers else _WHOLE, changes, removed)
         if layers >= self._rewrite_every:
+            self._merge(number)
+
+    def _merge(self, number: int) -> None:
+        live = self._live_folders()
+        sizes = [files.size(self._spark, f"{self._folder}/{name}") for name in live]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = min([*outweighed, len(live) - 2])
+        if first == 0:
             self._write_folder(number, _WHOLE, self.read())
+        else:
+            merged = self._newest([self._read_folder(name) for name in live[first:]])
+            kind = f"{_CHANGES}-after-{_number(live[first - 1]):010d}"
+            self._write_folder(number, kind, merged, F.col(_REMOVED))
 
     def _write_folder(
         self, number: int, kind: str, rows: DataFrame, removed: Column | None = None
@@ -78,9 +93,14 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The newest complete whole table and the complete changes after it, oldest first."""
-        complete = files.marked_folders(self._spark, self._folder, _MARKER)
-        start = max((name for name in complete if name.endswith(_WHOLE)), default="")
-        return [name for name in complete if name >= start]
+        live: list[str] = []
+        for name in files.marked_folders(self._spark, self._folder, _MARKER):
+            if name.endswith(_WHOLE):
+                live = []
+            elif after := name.partition("-after-")[2]:
+                live = [earlier for earlier in live if _number(earlier) <= int(after)]
+            live.append(name)
+        return live
 
     def _read_folder(self, name: str) -> DataFrame:
         schema = StructType(list(self._schema)).add(_REMOVED, "boolean")
@@ -92,3 +112,7 @@ class KeyedTable:
         numbered = union_all(layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers))
         newest = F.max_by(F.struct(*self._schema.names, _REMOVED), "_layer").alias("row")
         return numbered.groupBy(*self.keys).agg(newest).select("row.*")
+
+
+def _number(folder: str) -> int:
+    return int(folder.partition("-")[0])
