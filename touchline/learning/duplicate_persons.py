@@ -148,13 +148,15 @@ def _name_weight(own: Column, other: Column, persons: int, least_chance: Column)
     A missing name says nothing. The more persons bear the rarer of two close spellings, the less it
     looks like a slip and the more like a name of its own.
     """
-    chance = F.greatest(F.greatest(own["bearers"], other["bearers"]) / persons, least_chance)
-    slip = SLIP_RATE / F.least(own["bearers"], other["bearers"])
+    share = F.greatest(own["bearers"], other["bearers"]) / persons
+    # A relative's name is mistyped as often as anyone's.
+    slip = SLIP_RATE / F.greatest(share, least_chance * SLIP_RATE)
+    slip /= F.least(own["bearers"], other["bearers"])
     distance = _edit_distance(own["letters"], other["letters"])
     return (
         F.when((own["letters"] == "") | (other["letters"] == ""), 0.0)
-        .when(distance == 0, -F.log(chance))
-        .when(distance == 1, F.log(F.greatest(slip / chance, F.lit(OTHER_NAME_RATE))))
+        .when(distance == 0, -F.log(F.greatest(share, least_chance)))
+        .when(distance == 1, F.log(F.greatest(slip, F.lit(OTHER_NAME_RATE))))
         .otherwise(math.log(OTHER_NAME_RATE))
     )
 
