@@ -80,6 +80,11 @@ def test_boilerplate_is_counted_per_host_and_depletes_documents(strained):
     assert {(row.kept, row.host, row.q_base_failed) for row in judged} == {("mine", "mine", False)}
 
 
+def test_filtering_by_the_verdict_measures_each_text_once(spark):
+    kept = judge_quality(documents(spark, ["some text"])).where("kept").select("clean_text")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
     texts = [f"{number}\ncommon" + "\nrare" * (number < 3) for number in range(10)]
     limits = QualityLimits(max_line_documents=2, max_line_share=0.3)

@@ -62,7 +62,9 @@ def judge_quality(
     row = row_key(id_column, text, host)
     texts = docs.select(row.alias("row"), host.alias("host"), text.alias("text"))
     measures, lost = (unused_prefix(docs) + name for name in ("measures", "lost"))
-    joined = look_up(docs.withColumn(measures, _measure(text)), row, _losses(texts, limits), lost)
+    # Made by a generator, or a later filter would repeat the measuring for each figure it tests.
+    with_measures = docs.withColumn(measures, F.explode(F.array(_measure(text))))
+    joined = look_up(with_measures, row, _losses(texts, limits), lost)
 
     measured, loss = F.col(measures), F.col(lost)
     base_failed = (measured["n_words"] < limits.min_words) | (
