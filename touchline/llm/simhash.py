@@ -60,7 +60,9 @@ def drop_near_duplicates(
     grouped = _groups(docs, shingle_words, max_distance, id_column, text_column)
     row = f"{unused_prefix(docs)}row"
     firsts = grouped.where("row = first").select(F.col("row").alias(row)).distinct()
-    keyed = docs.withColumn(row, row_key(id_column, text_of(text_column)))
+    # With exactly the stored key's type, the join can reuse the shuffle that removes repeated rows.
+    key = row_key(id_column, text_of(text_column)).cast(firsts.schema[row].dataType)
+    keyed = docs.withColumn(row, key)
     others = F.struct(docs.drop(text_column)["*"]).cast("string")
     return first_per_group(keyed, row, [others]).join(firsts, row, "left_semi").drop(row)
 
