@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash instead of sort a join when every partition of one side has measured below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Exporting rows costs far more than their shuffled bytes suggest, so keep cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams and iterative jobs repeat plans with more generated classes than the default 100.
