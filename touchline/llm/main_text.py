@@ -26,7 +26,6 @@ from touchline.llm.markup import (
     OUTSIDE,
     UNDECLARED,
     WORDS,
-    Token,
     blocks_of,
     read_tokens,
 )
