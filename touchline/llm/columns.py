@@ -62,10 +62,15 @@ def with_fields(rows: DataFrame, prefix: str, struct: Column) -> DataFrame:
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add the value that a two-column table of unique keys has for each row's key, or null."""
+    """Add the value that a two-column table of unique keys has for each row's key, or null.
+
+    The table grows with the rows, so it is never broadcast. Its partitions are hashed, which spares
+    sorting the rows with their texts.
+    """
     key_name = f"{unused_prefix(rows)}key"
     keyed = rows.withColumn(key_name, key)
-    return join_skewed(keyed, table.toDF(key_name, name), key_name, "left").drop(key_name)
+    values = table.toDF(key_name, name).hint("shuffle_hash")
+    return join_skewed(keyed, values, key_name, "left").drop(key_name)
 
 
 def first_per_group(
