@@ -24,7 +24,9 @@ def map_slices(
         function = None
         for batch in batches:
             function = function or prepare()
-            yield from map(function, _slices(batch))
+            for part in _slices(batch):
+                yield function(part)
+                pa.default_memory_pool().release_unused()
 
     return mapped(values)
 
