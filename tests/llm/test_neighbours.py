@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.graph_search import measure_recall, nearest_neighbours
 from touchline.llm.nn_descent import build_graph
+from touchline.llm.vectors import RANKED, merge_offers
+from touchline.session import temporary_settings
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -56,3 +58,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     table = spark.createDataFrame(rows, SCHEMA).withColumns({"node": F.lit(1), "id": F.lit(2)})
     found = nearest_neighbours(build_graph(table), table.where("vec_id = 1 or vec_id >= 10"), 5)
     assert sorted(found.collect()) == [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (1, 3, 4, -1.0)]
+
+
+def test_no_offer_is_lost_however_many_one_node_gets(spark):
+    own = [(1, [7], [0.25], b"a"), (2, [], [], b"b"), (3, [8], [0.0], b"c")]
+    offers = [*[(1, [9], [1.0])] * 500, (1, [6, 4], [0.5, 0.125]), (1, [5], [0.5]), (3, [1], [0.5])]
+    current = spark.createDataFrame(own, f"{RANKED}, code binary")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        merged = merge_offers(current, spark.createDataFrame(offers, RANKED), 4).collect()
+    assert sorted(merged) == [
+        (1, [9, 5, 6, 7], [1.0, 0.5, 0.5, 0.25], b"a", [7]),
+        (2, [], [], b"b", []),
+        (3, [1, 8], [0.5, 0.0], b"c", [8]),
+    ]

@@ -99,7 +99,7 @@ def _walk(graph: NeighbourGraph, codes: DataFrame, beam: int, patience: int) ->
             hubs = F.explode("frontier").alias("hub")
             visits = active.select("node", "code", floor_of(beam), hubs)
             offers = _better_members(join_skewed(visits, graph.neighbourhoods, "hub"))
-            beams = scratch.materialize(merge_offers(active, offers, beam, beam))
+            beams = scratch.materialize(merge_offers(active, offers, beam))
             finished.append(beams.where(~moving))
             active = beams.where(moving).withColumn("frontier", entered)
         reached = union_all(finished).select("node", F.explode(best)).toDF("query_node", "node")

@@ -23,6 +23,7 @@ from touchline.llm.columns import first_per_group
 from touchline.llm.vectors import (
     DROP_FINISHED_SHUFFLES,
     RANKED,
+    best_per_node,
     decode,
     distinct_codes,
     empty_lists,
@@ -77,8 +78,8 @@ def build_graph(
     rows = materialize(usable.where(F.size("vector") == dimension), "indexed-rows")
     with Scratch(spark, "descent") as scratch, temporary_settings(spark, DROP_FINISHED_SHUFFLES):
         nodes = empty_lists(scratch.materialize(distinct_codes(rows)))
-        offers = _introduce(_random_meetings(nodes, degree), degree)
-        graph = start = scratch.materialize(merge_offers(nodes, offers, degree, _RANDOM_DEALS))
+        offers = _introduce(_random_meetings(nodes, degree), degree, degree)
+        graph = start = scratch.materialize(merge_offers(nodes, offers, degree))
         first = last = _total_score(start)
         for _ in range(max_passes):
             graph = scratch.materialize(_descend(graph, degree))
@@ -94,8 +95,8 @@ def build_graph(
 
 def _descend(graph: DataFrame, degree: int) -> DataFrame:
     meetings = _gather(_links(graph, degree), graph.select("node", "code", floor_of(degree)))
-    offers = _introduce(meetings, _OFFERED_PER_MEETING)
-    return merge_offers(graph, offers, degree, 4 * degree).drop("previous")
+    offers = _introduce(meetings, _OFFERED_PER_MEETING, degree)
+    return merge_offers(graph, offers, degree).drop("previous")
 
 
 def _total_score(graph: DataFrame) -> float:
@@ -132,8 +133,12 @@ def _by_hub(members: DataFrame) -> DataFrame:
     return members.repartition("hub").groupBy("hub").agg(F.collect_list(member).alias("members"))
 
 
-def _introduce(meetings: DataFrame, most: int) -> DataFrame:
-    """Offer each member of a meeting its `most` nearest there, if they beat its `floor`."""
+def _introduce(meetings: DataFrame, most: int, degree: int) -> DataFrame:
+    """Offer each member of a meeting its `most` nearest there, if they beat its `floor`.
+
+    A node's offers from a batch of meetings are merged before the shuffle, so one that is near to
+    very many others does not flood a task.
+    """
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
@@ -152,6 +157,6 @@ def _introduce(meetings: DataFrame, most: int) -> DataFrame:
                 scores[present, :n] = np.take_along_axis(cosines, best, axis=1)
             better = scores > floors[:, None]
             offers = ranked_batch(nodes, better.sum(axis=1), nearest[better], scores[better])
-            yield offers.filter(better.any(axis=1))
+            yield best_per_node(offers.filter(better.any(axis=1)), degree)
 
     return meetings.select("members").mapInArrow(introduce, RANKED)

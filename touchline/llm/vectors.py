@@ -8,15 +8,14 @@ per component, which is what graph building and search shuffle. A ranked list is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import flat_bytes, offsets_of
-from touchline.llm.columns import first_per_group, let
+from touchline.llm.batches import flat_bytes, offsets_of, places_in_runs
+from touchline.llm.columns import let
 
 RANKED = "node long, neighbours array<long>, scores array<float>"
 NO_FLOOR = -2.0
@@ -88,39 +87,47 @@ def ranked_batch(
     return pa.record_batch([nodes, *lists], ["node", "neighbours", "scores"])
 
 
-def merge_offers(current: DataFrame, offers: DataFrame, size: int, max_offers: int) -> DataFrame:
-    """Update ranked lists with offered candidates: the best `size` distinct ones stay.
+def best_per_node(lists: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """One row per node, with the best `size` distinct entries of all its ranked lists.
 
-    `current` has `node`, `code` and a list; the result also has the `previous` neighbours. Of the
-    lists offered to one node, the `max_offers` with the best candidates are read. That is lossless
-    if there are no more, and keeps a node that is near to very many others from flooding a task.
+    Ties go to the lower neighbour. Columns beyond those of `RANKED` come from the node's first row.
+    """
+    nodes, firsts, owner = np.unique(lists["node"], return_index=True, return_inverse=True)
+    owner = np.repeat(owner, lists["scores"].value_lengths().to_numpy())
+    neighbours, scores = (lists[name].flatten().to_numpy() for name in ("neighbours", "scores"))
+    candidate = np.unique(neighbours, return_inverse=True)[1]
+    distinct = np.unique(owner * len(candidate) + candidate, return_index=True)[1]
+    ranked = distinct[np.lexsort((-scores[distinct], owner[distinct]))]
+    lengths = np.bincount(owner[ranked], minlength=len(nodes))
+    kept = ranked[places_in_runs(lengths)[1] < size]
+    merged = ranked_batch(nodes, np.minimum(lengths, size), neighbours[kept], scores[kept])
+    for name in lists.drop_columns(merged.column_names).column_names:
+        merged = merged.append_column(name, lists[name].take(firsts))
+    return merged
+
+
+def merge_offers(current: DataFrame, offers: DataFrame, size: int) -> DataFrame:
+    """Update ranked lists with all candidates offered to them: the best `size` distinct ones stay.
+
+    `current` has `node`, `code` and a list; the result also has the `previous` neighbours. Offers
+    are merged batch by batch as they stream past, so a node may get any number of them.
     """
 
     def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_small_batches(batches):
-            neighbours = batch["neighbours"].flatten().to_numpy()
-            scores = batch["scores"].flatten().to_numpy()
-            chosen = []
-            for start, end in pairwise(offsets_of(batch["scores"].value_lengths().to_numpy())):
-                distinct = start + np.unique(neighbours[start:end], return_index=True)[1]
-                chosen.append(distinct[np.argsort(-scores[distinct], kind="stable")[:size]])
-            lengths, kept = np.fromiter(map(len, chosen), np.int64), np.concatenate(chosen)
-            ranked = ranked_batch(batch["node"], lengths, neighbours[kept], scores[kept])
-            ranked = ranked.append_column("code", batch["code"])
-            yield ranked.append_column("previous", batch["previous"])
-
-    own = current.select("node", "neighbours", "scores", "code")
-    is_own = F.col("code").isNotNull()
-    order = [is_own.desc(), F.array_max("scores").desc(), "neighbours"]
-    read = first_per_group(own.unionByName(offers, True), "node", order, 1 + max_offers)
-    gathered = read.groupBy("node").agg(
-        F.collect_list(F.struct("neighbours", "scores")).alias("lists"),
-        F.max("code").alias("code"),
-        F.max(F.when(is_own, F.col("neighbours"))).alias("previous"),
-    )
-    flat = {name: F.flatten(F.col("lists")[name]) for name in ("neighbours", "scores")}
-    schema = f"{RANKED}, code binary, previous array<long>"
-    return gathered.withColumns(flat).drop("lists").mapInArrow(keep_best, schema)
+        unfinished = None
+        for batch in batches:
+            lists = batch.append_column("previous", batch["neighbours"])
+            if unfinished is not None:
+                lists = pa.concat_batches([unfinished, lists.cast(unfinished.schema)])
+            merged = best_per_node(lists, size)
+            yield merged[:-1]
+            unfinished = merged[-1:]
+        if unfinished is not None:
+            yield unfinished
+
+    lists = current.select("node", "neighbours", "scores", "code").unionByName(offers, True)
+    own_first = lists.repartition("node").sortWithinPartitions("node", F.col("code").isNull())
+    return own_first.mapInArrow(keep_best, f"{RANKED}, code binary, previous array<long>")
 
 
 def empty_lists(codes: DataFrame) -> DataFrame:
