@@ -97,14 +97,15 @@ def label_by_markup(
 ) -> DataFrame:
     """Up to `max_pages` pages that declare their content, as `html` and the `label` in it.
 
-    The pages are chosen by a hash of their HTML, so the order of the table does not matter.
+    The pages are chosen by a hash of their HTML, so the order of the table does not matter. Copies
+    of a page count once, or a large group of them could fill the whole sample.
     """
     html = text_of(html_column)
     declaring = pages.where(html.rlike(r"(?i)<(?:article|main)[\s>]")).select(html.alias("html"))
     # Thinning first keeps each task from offering `max_pages` of its own.
     one_in = max(1, declaring.count() // (2 * max_pages))
     thinned = declaring.where(F.pmod(F.hash("html"), F.lit(one_in)) == 0)
-    sample = thinned.orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = thinned.distinct().orderBy(F.xxhash64("html")).limit(max_pages)
 
     def declared_text(html: str) -> str:
         inside = [token for token in read_tokens(html) if token.zone == INSIDE]

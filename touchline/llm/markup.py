@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -65,8 +66,21 @@ class Token(NamedTuple):
 
 
 def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page. Comments, scripts, styles and the title yield none."""
-    elements, found = _OpenElements(), []
+    """The tokens of a page. Comments, scripts, styles and the title yield none.
+
+    Whole pages get wrapped in a form, or in an element named like `sidebar-left`. So on a page that
+    declares no content, such an element is not furniture if it holds a headline and most words.
+    """
+    elements = _OpenElements()
+    tokens = _scan(html, elements)
+    wrappers = elements.mistaken_wrappers()
+    if wrappers and tokens[0].zone == UNDECLARED:
+        return _scan(html, _OpenElements(wrappers))
+    return tokens
+
+
+def _scan(html: str, elements: _OpenElements) -> list[Token]:
+    found = []
     position = block = seen = 0
     running_text = False
     for match in [*_MARKUP.finditer(html), None]:
@@ -76,7 +90,8 @@ def read_tokens(html: str) -> list[Token]:
             kind = LINK_WORDS if state & _LINK else WORDS
             furniture = bool(state & (_FURNITURE | _FORM))
             found.append((kind, state, words, text, block, furniture))
-            running_text |= words > 0 and not state & _LINK
+            if words and kind == WORDS:
+                elements.words, running_text = elements.words + words, True
             seen |= state if words and not furniture else 0
         if match is None:
             break
@@ -107,12 +122,19 @@ def blocks_of(tokens: list[Token]) -> dict[int, str]:
 
 
 class _OpenElements:
-    """The stack of open elements. `state` has a flag for each thing that one of them is."""
+    """The stack of open elements. `state` has a flag for each thing that one of them is.
 
-    def __init__(self):
-        self.state = 0
-        self._stack: list[tuple[str, int]] = []
+    Elements are numbered as they open, and those among `wrappers` are taken for plain containers.
+    The reader counts the `words` outside of links.
+    """
+
+    def __init__(self, wrappers: Container[int] = ()):
+        self.state = self.words = 0
+        self._wrappers = wrappers
+        self._number = self._last_headline = 0
+        self._stack: list[tuple[str, int, int, int]] = []
         self._counts: Counter[str] = Counter()
+        self._words_around_headline: dict[int, int] = {}
 
     def open(self, name: str, attributes: str) -> int:
         """Enter an element and return the state inside it."""
@@ -122,9 +144,15 @@ class _OpenElements:
             self.close("p")
         if name in _SELF_ENDING and self._stack and self._stack[-1][0] == name:
             self.close(name)
-        inner = _inner_state(self.state, name, attributes)
+        self._number += 1
+        if name == "h1":
+            self._last_headline = self._number
+        if self._number in self._wrappers:
+            inner = self.state if name == "form" else _inner_state(self.state, name, "")
+        else:
+            inner = _inner_state(self.state, name, attributes)
         if not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._stack.append((name, self.state))
+            self._stack.append((name, self.state, self._number, self.words))
             self._counts[name] += 1
             self.state = inner
         return inner
@@ -133,10 +161,24 @@ class _OpenElements:
         """Leave an element and all within it, if it is open, and return the state before."""
         inner, left = self.state, None
         while left != name and self._counts.get(name):
-            left, self.state = self._stack.pop()
-            self._counts[left] -= 1
+            left = self._leave()
         return inner
 
+    def mistaken_wrappers(self) -> set[int]:
+        """At the end of a page, the furniture that has a headline and over half of all words."""
+        while self._stack:
+            self._leave()
+        around = self._words_around_headline
+        return {number for number, words in around.items() if 2 * words > self.words}
+
+    def _leave(self) -> str:
+        furniture = self.state & (_FURNITURE | _FORM)
+        name, self.state, number, words_before = self._stack.pop()
+        self._counts[name] -= 1
+        if furniture and self._last_headline > number:
+            self._words_around_headline[number] = self.words - words_before
+        return name
+
 
 def _inner_state(state: int, name: str, attributes: str) -> int:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
