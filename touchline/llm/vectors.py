@@ -21,7 +21,7 @@ RANKED = "node long, neighbours array<long>, scores array<float>"
 NO_FLOOR = -2.0
 # Each step is written to the shared folder, so its shuffle files can go as soon as it has ended.
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 128
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -77,6 +77,7 @@ def in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield batch.slice(start, _ROWS_AT_ONCE)
+        pa.default_memory_pool().release_unused()
 
 
 def ranked_batch(
@@ -122,6 +123,7 @@ def merge_offers(current: DataFrame, offers: DataFrame, size: int) -> DataFrame:
             merged = best_per_node(lists, size)
             yield merged[:-1]
             unfinished = merged[-1:]
+            pa.default_memory_pool().release_unused()
         if unfinished is not None:
             yield unfinished
 
