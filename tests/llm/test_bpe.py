@@ -1,4 +1,6 @@
 import json
+import random
+import string
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -61,6 +63,44 @@ def test_overlapping_pairs_merge_from_the_left():
     assert (symbols.tolist(), words.tolist()) == ([1, 0, 2, 0], [0, 0, 1, 1])
 
 
+@BOTH
+def test_unbroken_words_are_encoded_as_by_the_library(path):
+    draw = random.Random(1)
+    runs = [
+        "".join(draw.choice(alphabet) * draw.choice([1, 1, 2, 3, 50, 301, 700]) for _ in range(500))
+        for alphabet in ("aeotlh", "-=*._#")
+    ]
+    assert_as_library(path, [*runs, "".join(draw.choices(string.ascii_lowercase, k=50_000))])
+
+
+def test_a_much_longer_word_takes_hardly_more_merge_rounds(monkeypatch):
+    calls, due_pairs = [], bpe._due_pairs
+    monkeypatch.setattr(bpe, "_due_pairs", lambda *arrays: calls.append(1) or due_pairs(*arrays))
+
+    def merge_rounds(letters):
+        calls.clear()
+        word = "".join(random.Random(letters).choices(string.ascii_lowercase, k=letters))
+        encoder(BYTE_FILE)(pa.array([word]))
+        return len(calls)
+
+    assert merge_rounds(100_000) < 1.5 * merge_rounds(5_000)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.data(), st.lists(st.integers(0, 2), min_size=1, max_size=80))
+def test_any_merges_give_what_applying_them_in_turn_does(data, word):
+    merges, expected = {}, list(word)
+    for _ in range(6):
+        pair = data.draw(st.tuples(*[st.integers(0, 2 + len(merges))] * 2))
+        merges.setdefault(pair, 3 + len(merges))
+    for pair, merged in merges.items():
+        for place in range(len(expected)):
+            if tuple(expected[place : place + 2]) == pair:
+                expected[place : place + 2] = [merged]
+    table = bpe.MergeTable(np.array([(*pair, merged) for pair, merged in merges.items()]))
+    assert table.apply(np.array(word), np.zeros(len(word), np.int64))[0].tolist() == expected
+
+
 def test_merges_out_of_order_are_refused():
     with pytest.raises(ValueError, match="later merge"):
         bpe.MergeTable(np.array([[1, 1, 2], [0, 0, 1]]))

@@ -2,6 +2,8 @@
 
 The symbols of many words lie in one flat array. In each round every word merges its lowest-ranked
 pair, and the ranks of the pairs that arise are found by binary search over the sorted pair keys.
+A very long word merges in many places at once, so its length hardly adds to the number of rounds.
+
 Anything but a plain word is normalized and split by the `tokenizers` library first, because the
 result of that depends on the version of its Unicode tables.
 
@@ -78,6 +80,7 @@ class MergeTable:
 
     def __init__(self, merges: np.ndarray):
         left, right, self._merged = merges.T
+        self._reach = _longest_token(merges)
         ranks = np.arange(len(merges))
         made_at = np.full(merges.max(initial=0) + 1, -1)
         np.maximum.at(made_at, self._merged, ranks)
@@ -96,10 +99,9 @@ class MergeTable:
         while len(symbols):
             starts = np.flatnonzero(np.diff(words, prepend=-1))
             lengths = np.diff(starts, append=len(words))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
-            stays = lowest != _NO_MERGE
+            stays = np.repeat(np.minimum.reduceat(ranks, starts) != _NO_MERGE, lengths)
             finished.append((symbols[~stays], words[~stays]))
-            pairs = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            pairs = _due_pairs(ranks, self._lowest_in_reach(ranks, words, starts))
             merged = self._merged[ranks[pairs]]
             stays[pairs + 1] = False
             kept = np.flatnonzero(stays)
@@ -112,6 +114,24 @@ class MergeTable:
         order = np.argsort(words, kind="stable")
         return symbols[order], words[order]
 
+    def _lowest_in_reach(
+        self, ranks: np.ndarray, words: np.ndarray, word_starts: np.ndarray
+    ) -> np.ndarray:
+        """For each pair, the lowest rank in its word up to at least a longest token away.
+
+        Only a token that forms earlier can take a symbol from a pair, and it would have to grow out
+        of a pair of lower rank within that reach.
+        """
+        opens_block = np.zeros(len(ranks), bool)
+        opens_block[word_starts] = opens_block[:: self._reach] = True
+        starts = np.flatnonzero(opens_block)
+        lowest = np.minimum.reduceat(ranks, starts)
+        seams = np.flatnonzero(np.diff(words[starts]) == 0)
+        across = np.minimum(lowest[seams], lowest[seams + 1])
+        for side in (seams, seams + 1):
+            lowest[side] = np.minimum(lowest[side], across)
+        return np.repeat(lowest, np.diff(starts, append=len(ranks)))
+
     def _pair_ranks(self, symbols: np.ndarray, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place."""
         following = np.minimum(places + 1, len(symbols) - 1)
@@ -121,10 +141,24 @@ class MergeTable:
         return np.where(in_word & (self._keys[found] == keys), self._ranks[found], _NO_MERGE)
 
 
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of each run of adjacent pairs, as in "aaaa", the first, the third and so on."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-    return pairs[(pairs - run_starts) % 2 == 0]
+def _longest_token(merges: np.ndarray) -> int:
+    """The greatest number of unmerged symbols that one token can cover."""
+    covered: dict[int, int] = {}
+    for left, right, merged in merges.tolist():
+        covered[merged] = max(covered.get(merged, 0), covered.get(left, 1) + covered.get(right, 1))
+    return max(covered.values(), default=1)
+
+
+def _due_pairs(ranks: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """The places of the pairs that can merge now, because nothing in their reach comes first.
+
+    Of a run of equal pairs, as in "aaaa", those are the first, the third and so on. That depends
+    on where the run starts, so all of it waits while its first pair does.
+    """
+    pairs = np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE))
+    firsts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
+    starts_run = (firsts == 0) | (ranks[firsts - 1] != ranks[firsts])
+    return pairs[starts_run & ((pairs - firsts) % 2 == 0)]
 
 
 def _byte_characters() -> list[str]:
