@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import BYTE_FILE, WORD_FILE, documents, library_ids, odd_rows, prose
 from touchline.llm.token_counts import count_tokens
+from touchline.llm.vocabulary import STABLE_BOUNDARY
 
 
 def assert_exact(counted, rows, path):
@@ -25,6 +26,20 @@ def test_chunks_add_up_to_the_whole_text_wherever_the_seams_fall(spark, path):
     assert max(row.n_chunks for row in counted) > 10
 
 
+@pytest.mark.parametrize("path", [BYTE_FILE, WORD_FILE], ids=["byte", "word"])
+@pytest.mark.parametrize("after", ["?!", "  x"])
+def test_a_stable_boundary_holds_after_every_character_of_the_basic_plane(path, after):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    rest = library_ids(path, after)
+    unsound = [
+        each
+        for each in characters
+        if STABLE_BOUNDARY.match(each + after, 1)
+        and library_ids(path, each) + rest != library_ids(path, each + after)
+    ]
+    assert unsound == []
+
+
 def test_overlaps_widen_only_around_an_unbroken_run(spark):
     plain = prose(1, 3_000)
     rows = [(1, plain), (2, f"{plain[:950]}{'ab' * 100}{plain[1150:]}")]

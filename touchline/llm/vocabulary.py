@@ -35,8 +35,10 @@ _WORD_NORMALIZERS = [
 # A boundary is stable if the texts on its two sides can be encoded apart, whatever they are. BPE
 # never merges across the words of the pre-tokenizer, and neither supported word pattern looks
 # behind, has white space after anything else in one word, or punctuation after a letter or digit.
+# Not every letter will do: normalizing turns some, like İ, into a letter and a combining mark.
 _MARKS = '.,;:!?/+"'
-STABLE_BOUNDARY = re.compile(rf"(?<=\S)(?=[ \n])|(?<=[^\W_])(?=[{_MARKS}，。、])")
+_STEADY_LETTERS = "0-9A-Za-zÀ-ÖØ-öø-įЀ-џぁ-ゖァ-ヺ一-龥가-힣"
+STABLE_BOUNDARY = re.compile(rf"(?<=\S)(?=[ \n])|(?<=[{_STEADY_LETTERS}])(?=[{_MARKS}，。、])")
 
 
 def _byte_set(members: bytes) -> np.ndarray:
