@@ -3,7 +3,7 @@
 Words score positive and tags negative, so the best contiguous region is where words are dense
 (Pasternack and Roth, "Extracting article text from the web with maximum subsequence
 segmentation", 2009). A token's weight is the log-odds, on labelled pages, that one of its kind
-lies in the content. Pages that mark up their article can serve as labels.
+and zone (see `layout`) lies in the content. Pages that mark up their article can serve as labels.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import map_slices
 from touchline.llm.columns import text_of, with_results
-from touchline.llm.markup import (
+from touchline.llm.layout import (
     INLINE_TAG,
     INSIDE,
+    LIKELY,
     LINK_WORDS,
     OUTSIDE,
     UNDECLARED,
@@ -31,8 +32,9 @@ from touchline.llm.markup import (
 )
 
 MAX_FEATURES = 2_000
-_LEAST_WEIGHT = 0.01
+_LEAST_WEIGHT = 0.001
 _PRIOR_COUNT = 20
+_PRIOR_COUNT_IN_STORY = 2
 _PROSE_TAGS = frozenset(
     [INLINE_TAG, *(f"<{name}>" for name in "p br h1 h2 h3 h4 b i em strong blockquote pre".split())]
 )
@@ -49,7 +51,8 @@ class TokenWeights:
     def weight(self, kind: str, zone: str) -> float:
         """Smoothed log-odds of being content, held above zero for words and below it for tags."""
         prose = zone == INSIDE or zone != OUTSIDE and (kind == WORDS or kind in _PROSE_TAGS)
-        prior_in, prior_out = (_PRIOR_COUNT, 1) if prose else (1, _PRIOR_COUNT)
+        doubt = _PRIOR_COUNT_IN_STORY if zone == LIKELY else _PRIOR_COUNT
+        prior_in, prior_out = (_PRIOR_COUNT, 1) if prose else (1, doubt)
         n_in, n_out = self.counts.get((kind, zone), (0, 0))
         odds = math.log((n_in + prior_in) / (n_out + prior_out))
         if kind in (WORDS, LINK_WORDS):

@@ -4,35 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-WORDS, LINK_WORDS, INLINE_TAG = "words", "link words", "tag in running text"
-# Where a token is with respect to the element that its page declares as the main content.
-INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
-
-# Elements of the HTML standard: those that do not break a line, those without an end tag, those
-# that the next of their kind ends, and those whose text is never part of an article.
-_INLINE = frozenset(
+# Elements of the HTML standard: those that do not break a line, those without an end tag, and
+# those that the next of their kind ends.
+INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
-_FURNITURE_ELEMENTS = frozenset(
-    "aside button dialog footer form iframe label menu nav noscript object select svg "
-    "template".split()
-)
-_WRAPPERS = frozenset(("html", "body", "main"))
-# Words by which class names, ids and roles announce page furniture.
-_FURNITURE_WORDS = (
-    "ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|popup|"
-    "modal|nav|navbar|navigation|menu|breadcrumbs?|pagination|masthead|footer|contentinfo|sidebar|"
-    "complementary|related|share|social|comments?|replies|subscribe|toolbar|topbar|copyright"
-)
-# Names that start like this describe a page's layout or topic, whatever follows.
-_OTHER_NAMES = "has|with|no|layout|content|tag|category"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -42,165 +25,85 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_FURNITURE_NAME = re.compile(
-    rf"(?!(?:{_OTHER_NAMES})[-_])(?:.*[-_])?(?:{_FURNITURE_WORDS})(?:[-_\d].*)?"
-)
-_HEADER_NAME = re.compile("(?:(?:site|top|main|global)[-_]?)?header")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-_FURNITURE, _FORM, _LINK, _ARTICLE, _MAIN = (1 << bit for bit in range(5))
 
 
-class Token(NamedTuple):
-    """A tag, whose `text` is empty, or the text between two tags, with references decoded.
+@dataclass(slots=True)
+class Element:
+    """An element, with the number of its `parent` and of the `words` directly in it.
+
+    Elements are numbered as they open. Number 0 is the page itself, and is its own parent.
+    """
+
+    name: str
+    attributes: dict[str, str]
+    parent: int
+    words: int = 0
+
+
+class Piece(NamedTuple):
+    """A `tag`, or else the `text` between two tags, with references decoded.
 
     `size` is 1 for a tag and otherwise the number of words. `block` numbers the lines of the page.
-    `furniture` marks text in a menu, advert, form, comment or the like.
+    A tag belongs to the `element` that it opens or ends.
     """
 
-    kind: str
-    zone: str
-    size: int
+    tag: str
     text: str
+    size: int
     block: int
-    furniture: bool
-
+    element: int
 
-def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page. Comments, scripts, styles and the title yield none.
 
-    Whole pages get wrapped in a form, or in an element named like `sidebar-left`. So on a page that
-    declares no content, such an element is not furniture if it holds a headline and most words.
-    """
-    elements = _OpenElements()
-    tokens = _scan(html, elements)
-    wrappers = elements.mistaken_wrappers()
-    if wrappers and tokens[0].zone == UNDECLARED:
-        return _scan(html, _OpenElements(wrappers))
-    return tokens
-
-
-def _scan(html: str, elements: _OpenElements) -> list[Token]:
-    found = []
-    position = block = seen = 0
-    running_text = False
+def parse(html: str) -> tuple[list[Element], list[Piece]]:
+    """The elements and pieces of a page. Comments, scripts, styles and the title yield none."""
+    tree, pieces = _Tree(), []
+    position = block = 0
     for match in [*_MARKUP.finditer(html), None]:
         if text := html[position : match and match.start()]:
             text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
-            state, words = elements.state, len(text.split())
-            kind = LINK_WORDS if state & _LINK else WORDS
-            furniture = bool(state & (_FURNITURE | _FORM))
-            found.append((kind, state, words, text, block, furniture))
-            if words and kind == WORDS:
-                elements.words, running_text = elements.words + words, True
-            seen |= state if words and not furniture else 0
+            words = len(text.split())
+            tree.elements[tree.current].words += words
+            pieces.append(Piece("", text, words, block, tree.current))
         if match is None:
             break
         position = match.end()
         _, closing, name, attributes = match.groups()
         if name:
             name = name.lower()
-            state = elements.close(name) if closing else elements.open(name, attributes)
-            if name not in _INLINE:
-                block, running_text = block + 1, False
-            found.append((INLINE_TAG if running_text else f"<{name}>", state, 1, "", block, False))
-    declared = seen & _ARTICLE or seen & _MAIN
-    elsewhere = OUTSIDE if declared else UNDECLARED
-    return [
-        Token(kind, INSIDE if state & declared else elsewhere, *rest)
-        for kind, state, *rest in found
-    ]
-
-
-def blocks_of(tokens: list[Token]) -> dict[int, str]:
-    """The text of each block that has words outside of furniture, with single spaces."""
-    parts: dict[int, list[str]] = {}
-    for token in tokens:
-        if token.text and not token.furniture:
-            parts.setdefault(token.block, []).append(token.text)
-    texts = {block: " ".join("".join(runs).split()) for block, runs in parts.items()}
-    return {block: text for block, text in texts.items() if text}
-
-
-class _OpenElements:
-    """The stack of open elements. `state` has a flag for each thing that one of them is.
-
-    Elements are numbered as they open, and those among `wrappers` are taken for plain containers.
-    The reader counts the `words` outside of links.
-    """
+            block += name not in INLINE
+            element = tree.close(name) if closing else tree.open(name, attributes)
+            pieces.append(Piece(name, "", 1, block, element))
+    return tree.elements, pieces
+
+
+class _Tree:
+    """The elements read so far. `current` is the innermost that is still open."""
 
-    def __init__(self, wrappers: Container[int] = ()):
-        self.state = self.words = 0
-        self._wrappers = wrappers
-        self._number = self._last_headline = 0
-        self._stack: list[tuple[str, int, int, int]] = []
-        self._counts: Counter[str] = Counter()
-        self._words_around_headline: dict[int, int] = {}
+    def __init__(self):
+        self.elements, self.current = [Element("", {}, 0)], 0
+        self._open: Counter[str] = Counter()
 
     def open(self, name: str, attributes: str) -> int:
-        """Enter an element and return the state inside it."""
+        """Enter an element and return its number, or its parent's if it has no end tag."""
         if name in _VOID:
-            return self.state
-        if name not in _INLINE:
+            return self.current
+        if name not in INLINE:
             self.close("p")
-        if name in _SELF_ENDING and self._stack and self._stack[-1][0] == name:
+        if name in _SELF_ENDING and self.elements[self.current].name == name:
             self.close(name)
-        self._number += 1
-        if name == "h1":
-            self._last_headline = self._number
-        if self._number in self._wrappers:
-            inner = self.state if name == "form" else _inner_state(self.state, name, "")
-        else:
-            inner = _inner_state(self.state, name, attributes)
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        self.elements.append(Element(name, values, self.current))
         if not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._stack.append((name, self.state, self._number, self.words))
-            self._counts[name] += 1
-            self.state = inner
-        return inner
+            self.current = len(self.elements) - 1
+            self._open[name] += 1
+        return len(self.elements) - 1
 
     def close(self, name: str) -> int:
-        """Leave an element and all within it, if it is open, and return the state before."""
-        inner, left = self.state, None
-        while left != name and self._counts.get(name):
-            left = self._leave()
-        return inner
-
-    def mistaken_wrappers(self) -> set[int]:
-        """At the end of a page, the furniture that has a headline and over half of all words."""
-        while self._stack:
-            self._leave()
-        around = self._words_around_headline
-        return {number for number, words in around.items() if 2 * words > self.words}
-
-    def _leave(self) -> str:
-        furniture = self.state & (_FURNITURE | _FORM)
-        name, self.state, number, words_before = self._stack.pop()
-        self._counts[name] -= 1
-        if furniture and self._last_headline > number:
-            self._words_around_headline[number] = self.words - words_before
-        return name
-
-
-def _inner_state(state: int, name: str, attributes: str) -> int:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if name == "main" or values.get("role") == "main":
-        return _MAIN | state & _ARTICLE | (_ARTICLE if name == "article" else 0)
-    if name == "form":
-        return state | _FORM
-    if name == "article":
-        # Some sites wrap the whole page in one form.
-        state = state & ~_FORM | _ARTICLE
-    if name not in _WRAPPERS and _is_furniture(name, values, state & (_ARTICLE | _MAIN) > 0):
-        state |= _FURNITURE
-    return state | _LINK if name == "a" and "href" in values else state
-
-
-def _is_furniture(element: str, values: dict[str, str], in_content: bool) -> bool:
-    """A header is furniture only outside the content, whose own header holds its title."""
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
-    return (
-        element in _FURNITURE_ELEMENTS
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-        or any(map(_FURNITURE_NAME.fullmatch, names))
-        or (not in_content and any(map(_HEADER_NAME.fullmatch, [element, *names])))
-    )
+        """Leave an element and all within it, if it is open, and return the innermost before."""
+        innermost, left = self.current, None
+        while left != name and self._open.get(name):
+            element = self.elements[self.current]
+            left, self.current = element.name, element.parent
+            self._open[left] -= 1
+        return innermost
