@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,13 @@ def graph(spark, vectors):
     return build_graph(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA), degree=10)
 
 
+def share_of_true_neighbours(found, values, asked):
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    orders = {n: np.argsort(-(units @ units[n]).round(13), kind="stable") for n in asked}
+    truth = {(n, other) for n, order in orders.items() for other in order[order != n][:5]}
+    return len(truth & {(row.query_id, row.id) for row in found.collect()}) / len(truth)
+
+
 def test_every_vector_is_a_node_with_a_bounded_neighbourhood(graph):
     sizes = [row[0] for row in graph.neighbourhoods.select(F.size("members")).collect()]
     assert len(sizes) == 2_001
@@ -51,6 +60,23 @@ def test_indexed_and_new_queries_reach_their_true_neighbours(spark, graph, vecto
     assert measure_recall(graph, queries, found, 5, block_rows=500) == pytest.approx(np.mean(hits))
 
 
+def test_a_beam_that_is_too_narrow_for_the_table_is_widened(spark, graph, vectors):
+    asked = range(800, len(vectors), 2)
+    queries = spark.createDataFrame([(n, vectors[n].tolist()) for n in asked], SCHEMA)
+    half = F.filter("members", lambda member: F.hash("hub", member["node"]) % 2 == 0)
+    sparse = replace(graph, neighbourhoods=graph.neighbourhoods.withColumn("members", half))
+    found = nearest_neighbours(sparse, queries, 5, beam=6, patience=6)
+    assert share_of_true_neighbours(found, vectors, asked) >= 0.93
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark, graph, vectors):
+    asked = range(0, len(vectors), 50)
+    queries = spark.createDataFrame([(n, vectors[n].tolist()) for n in asked], SCHEMA)
+    itself = F.filter("members", lambda member: member["node"] == F.col("hub"))
+    unlinked = replace(graph, neighbourhoods=graph.neighbourhoods.withColumn("members", itself))
+    assert share_of_true_neighbours(nearest_neighbours(unlinked, queries, 5), vectors, asked) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, -1.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, 1.0, 1.0]]

@@ -3,6 +3,9 @@
 Each query keeps a beam of the best nodes that it has seen. A step joins the nodes that are new in
 the beams with their neighbourhoods, and better members enter. A beam's floor only rises, so a node
 that has left never returns and no list of visited nodes is needed.
+
+The beam that a search needs grows with the table, so it is widened until a sample of the queries
+agrees with a comparison against all rows.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ from touchline.session import temporary_settings
 from touchline.storage.scratch import Scratch, materialize
 
 ENTRY_NODES = 256
+SAMPLED_QUERIES = 512
+BLOCK_ROWS = 2_048
 
 
 def nearest_neighbours(
@@ -45,6 +50,7 @@ def nearest_neighbours(
     *,
     beam: int = 192,
     patience: int = 32,
+    min_recall: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -54,18 +60,36 @@ def nearest_neighbours(
     step brings no new node among the best `patience` of its `beam`. A row with the query's id is
     never returned, and ties go to the smaller id.
 
+    `beam` and `patience` are only the first try. While the recall of a sample of the queries is
+    under `min_recall`, all search again with twice the beam, until none of it changes. Once such a
+    search would meet as many nodes as there are, they are compared with all rows instead.
+
     Queries that `build_graph` would not index find nothing. Repeated rows count once, and an id
     with several vectors is as near as its nearest. No queries or an empty graph give no rows, and
     other columns are ignored.
     """
-    patience = max(patience, k + 1)
-    asked = _usable_queries(graph, queries, id_column, vector_column)
-    reached = _walk(graph, distinct_codes(asked), max(beam, patience), patience)
-    asked = asked.toDF("query_id", "query_node", "query_vector")
-    # Of the copies of a vector only the least ids can be among the results.
-    answers = first_per_group(graph.rows, "node", ["id"], k + 1, F.dense_rank).distinct()
-    pairs = join_skewed(join_skewed(asked, reached, "query_node"), answers, "node")
-    return _ranked(pairs.withColumn("score", cosine(F.col("query_vector"), F.col("vector"))), k)
+    if not 0 <= min_recall <= 1:
+        raise ValueError(f"min_recall must be between 0 and 1, not {min_recall}")
+    shortlist = patience = max(patience, k + 1)
+    with Scratch(queries.sparkSession, "search") as scratch:
+        asked = scratch.materialize(_usable_queries(graph, queries, id_column, vector_column))
+        answers = scratch.materialize(_answers(graph, k))
+        for width, watched in _widths(graph, max(beam, patience), patience):
+            reached = _walk(graph, distinct_codes(asked), width, watched, shortlist, scratch)
+            found = scratch.materialize(_ranked(asked, join_skewed(reached, answers, "node"), k))
+            shuffled = asked.orderBy(F.xxhash64("id", F.lit(width)), "node")
+            sample = scratch.materialize(shuffled.limit(SAMPLED_QUERIES))
+            if _recall(sample, answers, found, k, BLOCK_ROWS) >= min_recall:
+                return materialize(found, "neighbours")
+        return materialize(_ranked(asked, _compare_all(asked, answers, k), k), "neighbours")
+
+
+def _widths(graph: NeighbourGraph, beam: int, patience: int) -> Iterator[tuple[int, int]]:
+    """The beam and patience of each try, for as long as a search meets only part of the graph."""
+    yield beam, patience
+    nodes, links = graph.neighbourhoods.agg(F.count("*"), F.avg(F.size("members"))).first()
+    while (beam := 2 * beam) * links < nodes:
+        yield beam, beam
 
 
 def _usable_queries(
@@ -75,7 +99,16 @@ def _usable_queries(
     return usable.where(F.size("vector") == graph.dimension).distinct()
 
 
-def _ranked(scored: DataFrame, k: int) -> DataFrame:
+def _answers(graph: NeighbourGraph, k: int) -> DataFrame:
+    """The rows that can be among the results: of the copies of a vector, only the least ids."""
+    return first_per_group(graph.rows, "node", ["id"], k + 1, F.dense_rank).distinct()
+
+
+def _ranked(asked: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's best `k`, by exact cosine, of the rows proposed for its `query_node`."""
+    asked = asked.select("id", "node", "vector").toDF("query_id", "query_node", "query_vector")
+    pairs = join_skewed(asked, candidates, "query_node")
+    scored = pairs.withColumn("score", cosine(F.col("query_vector"), F.col("vector")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
         scored.where("id != query_id")
@@ -86,8 +119,10 @@ def _ranked(scored: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _walk(graph: NeighbourGraph, codes: DataFrame, beam: int, patience: int) -> DataFrame:
-    """The best `patience` nodes that the search from each `query_node` reaches."""
+def _walk(
+    graph: NeighbourGraph, codes: DataFrame, beam: int, patience: int, shortlist: int, into: Scratch
+) -> DataFrame:
+    """The best `shortlist` nodes that the search from each `query_node` reaches."""
     spark = codes.sparkSession
     best = F.slice("neighbours", 1, patience)
     entered = F.array_except("neighbours", "previous")
@@ -102,8 +137,9 @@ def _walk(graph: NeighbourGraph, codes: DataFrame, beam: int, patience: int) ->
             beams = scratch.materialize(merge_offers(active, offers, beam))
             finished.append(beams.where(~moving))
             active = beams.where(moving).withColumn("frontier", entered)
-        reached = union_all(finished).select("node", F.explode(best)).toDF("query_node", "node")
-        return materialize(reached, "reached-nodes")
+        listed = F.explode(F.slice("neighbours", 1, shortlist))
+        reached = union_all(finished).select("node", listed).toDF("query_node", "node")
+        return into.materialize(reached)
 
 
 def _entry_node(graph: NeighbourGraph) -> Column:
@@ -137,7 +173,7 @@ def measure_recall(
     found: DataFrame,
     k: int,
     *,
-    block_rows: int = 2_048,
+    block_rows: int = BLOCK_ROWS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> float:
@@ -147,39 +183,58 @@ def measure_recall(
     product, so on a large index pass a sample of the queries.
     """
     asked = _usable_queries(graph, queries, id_column, vector_column)
-    rows, dimension = graph.rows.distinct(), graph.dimension
-    query_blocks, row_blocks = (side.count() // block_rows + 1 for side in (asked, rows))
+    return _recall(asked, _answers(graph, k), found, k, block_rows)
+
+
+def _recall(
+    asked: DataFrame, answers: DataFrame, found: DataFrame, k: int, block_rows: int
+) -> float:
+    truth = _ranked(asked, _compare_all(asked, answers, k, block_rows), k)
+    hits = truth.drop("rank").join(found, ["query_id", "id"], "left")
+    n_true, n_found = hits.agg(F.count("*"), F.count("rank")).first()
+    return n_found / n_true if n_true else 1.0
 
-    def in_blocks(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = side.withColumn(own, F.pmod(F.hash("id"), F.lit(n_own)))
+
+def _compare_all(
+    asked: DataFrame, answers: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """For each `query_node`, the rows of its true `k` + 1 nearest ids, as one may be its own."""
+    query_blocks, row_blocks = (side.count() // block_rows + 1 for side in (asked, answers))
+
+    def in_blocks(side: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int):
+        dealt = side.withColumn(own, F.pmod(F.hash(key), F.lit(n_own)))
         dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         return dealt.groupBy("query_block", "row_block")
 
-    def unit_rows(table: pa.Table) -> np.ndarray:
-        flat = table["vector"].combine_chunks().flatten().to_numpy()
-        matrix = flat.reshape(len(table), dimension)
+    def unit_rows(vectors: pa.Array) -> np.ndarray:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
     def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
+        names = ["query_node", "id", "score"]
+        if not len(asking) or not len(block):
+            return pa.table([asking["node"][:0], block["id"][:0], np.empty(0)], names)
         block = block.sort_by("id")
-        # Rounding lets copies of a vector tie, whatever order the products were added in.
-        cosines = np.round(unit_rows(asking) @ unit_rows(block).T, 12)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
-        return pa.table(
-            {
-                "query_id": asking["id"].take(np.repeat(np.arange(len(asking)), best.shape[1])),
-                "id": block["id"].take(best.ravel()),
-                "score": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    kind = rows.schema["id"].dataType.simpleString()
-    truth = _ranked(
-        in_blocks(asked, "query_block", query_blocks, "row_block", row_blocks)
-        .cogroup(in_blocks(rows, "row_block", row_blocks, "query_block", query_blocks))
-        .applyInArrow(compare, f"query_id {kind}, id {kind}, score double"),
-        k,
+        units = unit_rows(block["vector"].combine_chunks())
+        firsts = np.unique(block["id"].to_numpy(), return_index=True)[1]
+        parts = []
+        for batch in in_small_batches(asking.to_batches()):
+            cosines = np.maximum.reduceat(unit_rows(batch["vector"]) @ units.T, firsts, axis=1)
+            # Rounding lets copies of a vector tie, whatever order the products were added in.
+            cosines = cosines.round(12)
+            best = np.argsort(-cosines, axis=1, kind="stable")[:, : k + 1]
+            nodes = batch["node"].to_numpy().repeat(best.shape[1])
+            scores = np.take_along_axis(cosines, best, axis=1).ravel()
+            parts.append(pa.table([nodes, block["id"].take(firsts[best].ravel()), scores], names))
+        return pa.concat_tables(parts)
+
+    kind = answers.schema["id"].dataType.simpleString()
+    vectors = asked.select("node", "vector").distinct()
+    scored = (
+        in_blocks(vectors, "node", "query_block", query_blocks, "row_block", row_blocks)
+        .cogroup(in_blocks(answers, "id", "row_block", row_blocks, "query_block", query_blocks))
+        .applyInArrow(compare, f"query_node long, id {kind}, score double")
     )
-    hits = truth.drop("rank").join(found, ["query_id", "id"], "left")
-    n_true, n_found = hits.agg(F.count("*"), F.count("rank")).first()
-    return n_found / n_true if n_true else 1.0
+    nearest = first_per_group(scored, "query_node", [F.desc("score"), "id"], k + 1)
+    return join_skewed(nearest.drop("score"), answers, "id")
