@@ -77,6 +77,17 @@ def test_neighbours_that_no_link_leads_to_are_found(spark, graph, vectors):
     assert share_of_true_neighbours(nearest_neighbours(unlinked, queries, 5), vectors, asked) == 1
 
 
+def test_near_copies_closer_than_a_code_step_are_put_in_their_true_order(spark):
+    values = np.random.default_rng(3).normal(size=(900, 16))
+    values[:600] = values[0] + 0.002 * values[:600]
+    values = values.astype(np.float32).astype(float)
+    table = spark.createDataFrame(list(enumerate(values.tolist())), SCHEMA)
+    # So few of the queries are near copies that the recall of all would not show their loss.
+    queries = table.where("vec_id < 3 or vec_id >= 600")
+    found = nearest_neighbours(build_graph(table, degree=16), queries, 5)
+    assert share_of_true_neighbours(found, values, range(3)) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, -1.0]), (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, 1.0, 1.0]]

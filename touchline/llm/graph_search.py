@@ -5,7 +5,8 @@ the beams with their neighbourhoods, and better members enter. A beam's floor on
 that has left never returns and no list of visited nodes is needed.
 
 The beam that a search needs grows with the table, so it is widened until a sample of the queries
-agrees with a comparison against all rows.
+agrees with a comparison against all rows. That comparison also answers the queries whose nearest
+nodes are too alike for their codes to put them in order.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import places_in_runs
+from touchline.llm.batches import map_slices, places_in_runs
 from touchline.llm.columns import first_per_group
 from touchline.llm.nn_descent import NeighbourGraph
 from touchline.llm.vectors import (
@@ -41,6 +42,8 @@ from touchline.storage.scratch import Scratch, materialize
 ENTRY_NODES = 256
 SAMPLED_QUERIES = 512
 BLOCK_ROWS = 2_048
+# Rounding to codes shifts the gap between two angles with a standard deviation of about 0.6 steps.
+_DOUBT_IN_CODE_STEPS = 4
 
 
 def nearest_neighbours(
@@ -64,24 +67,38 @@ def nearest_neighbours(
     under `min_recall`, all search again with twice the beam, until none of it changes. Once such a
     search would meet as many nodes as there are, they are compared with all rows instead.
 
+    The best `patience` nodes are scored exactly, and so is every other within the codes' rounding
+    error of the `k`-th. If that error spans all that the search has watched, as in a tight group of
+    near copies, the query is compared with all rows. Such queries cost a pass over the table each.
+
     Queries that `build_graph` would not index find nothing. Repeated rows count once, and an id
     with several vectors is as near as its nearest. No queries or an empty graph give no rows, and
     other columns are ignored.
     """
     if not 0 <= min_recall <= 1:
         raise ValueError(f"min_recall must be between 0 and 1, not {min_recall}")
-    shortlist = patience = max(patience, k + 1)
+    shortlist = patience = max(patience, 2 * (k + 1))
     with Scratch(queries.sparkSession, "search") as scratch:
         asked = scratch.materialize(_usable_queries(graph, queries, id_column, vector_column))
         answers = scratch.materialize(_answers(graph, k))
         for width, watched in _widths(graph, max(beam, patience), patience):
-            reached = _walk(graph, distinct_codes(asked), width, watched, shortlist, scratch)
-            found = scratch.materialize(_ranked(asked, join_skewed(reached, answers, "node"), k))
-            shuffled = asked.orderBy(F.xxhash64("id", F.lit(width)), "node")
+            beams = _walk(graph, distinct_codes(asked), width, watched, k, scratch)
+            in_doubt = F.col("contenders") >= watched
+            settled = join_skewed(asked, beams.where(~in_doubt), "node", "left_semi")
+            listed = F.slice("neighbours", 1, F.greatest("contenders", F.lit(shortlist)))
+            reached = beams.where(~in_doubt).select("node", F.explode(listed))
+            candidates = join_skewed(reached.toDF("query_node", "node"), answers, "node")
+            shuffled = settled.orderBy(F.xxhash64("id", F.lit(width)), "node")
             sample = scratch.materialize(shuffled.limit(SAMPLED_QUERIES))
+            found = _ranked(sample, candidates, k)
             if _recall(sample, answers, found, k, BLOCK_ROWS) >= min_recall:
-                return materialize(found, "neighbours")
-        return materialize(_ranked(asked, _compare_all(asked, answers, k), k), "neighbours")
+                if not beams.where(in_doubt).isEmpty():
+                    rest = join_skewed(asked, beams.where(in_doubt), "node", "left_semi")
+                    candidates = candidates.unionByName(_compare_all(rest, answers, k))
+                break
+        else:
+            candidates = _compare_all(asked, answers, k)
+        return materialize(_ranked(asked, candidates, k), "neighbours")
 
 
 def _widths(graph: NeighbourGraph, beam: int, patience: int) -> Iterator[tuple[int, int]]:
@@ -120,9 +137,9 @@ def _ranked(asked: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _walk(
-    graph: NeighbourGraph, codes: DataFrame, beam: int, patience: int, shortlist: int, into: Scratch
+    graph: NeighbourGraph, codes: DataFrame, beam: int, patience: int, k: int, into: Scratch
 ) -> DataFrame:
-    """The best `shortlist` nodes that the search from each `query_node` reaches."""
+    """The `neighbours` that the search from each `node` reaches, and how many are `contenders`."""
     spark = codes.sparkSession
     best = F.slice("neighbours", 1, patience)
     entered = F.array_except("neighbours", "previous")
@@ -137,9 +154,27 @@ def _walk(
             beams = scratch.materialize(merge_offers(active, offers, beam))
             finished.append(beams.where(~moving))
             active = beams.where(moving).withColumn("frontier", entered)
-        listed = F.explode(F.slice("neighbours", 1, shortlist))
-        reached = union_all(finished).select("node", listed).toDF("query_node", "node")
-        return into.materialize(reached)
+        reached = union_all(finished).withColumn("step", _code_step())
+        return into.materialize(reached.select("node", "neighbours", _contenders(k)))
+
+
+def _code_step() -> Column:
+    """The angle by which a change of one in a component turns a `code`."""
+
+    def steps(codes: pa.Array) -> pa.Array:
+        return pa.array(1 / decode(codes)[1])
+
+    return map_slices(F.col("code"), lambda: steps, "float")
+
+
+def _contenders(k: int) -> Column:
+    """How many nodes of a beam may be among its best `k` + 1 once they are scored exactly."""
+
+    def angle(score: Column) -> Column:
+        return F.acos(F.least(F.greatest(score, F.lit(-1.0)), F.lit(1.0)))
+
+    widest = angle(F.get("scores", k)) + _DOUBT_IN_CODE_STEPS * F.col("step")
+    return F.size(F.filter("scores", lambda score: angle(score) <= widest)).alias("contenders")
 
 
 def _entry_node(graph: NeighbourGraph) -> Column:
