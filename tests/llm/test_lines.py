@@ -90,3 +90,16 @@ def test_a_line_must_also_be_in_a_share_of_its_hosts_documents(spark):
     limits = QualityLimits(max_line_documents=2, max_line_share=0.3)
     judged = judge_quality(documents(spark, texts), limits).where("doc_id = 0")
     assert judged.first().clean_text == "0\nrare"
+
+
+def test_a_line_in_very_many_documents_is_boilerplate_however_large_the_host(spark):
+    footer, phrase = prose(0, 70), prose(1, 70)
+    shared = F.when(F.col("id") < 101, footer).when(F.col("id") < 201, phrase)
+    docs = spark.range(25_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat_ws("\n", "id", shared).alias("text"),
+        F.lit("large").alias("source"),
+    )
+    judged = judge_quality(docs).where("doc_id < 201").collect()
+    verdicts = Counter((row.doc_id < 101, row.n_boilerplate_lines, row.kept) for row in judged)
+    assert verdicts == {(True, 1, False): 101, (False, 0, True): 100}

@@ -40,8 +40,9 @@ hosts AS (SELECT source, count(DISTINCT document) AS n FROM worded GROUP BY sour
 uses AS (SELECT source, line_key, count(DISTINCT document) AS n FROM worded GROUP BY ALL),
 by_line AS (
     SELECT row_no, count(*) - count(DISTINCT line) AS n_dup_lines,
-           count(*) FILTER (uses.n > 5 AND uses.n > 0.005 * hosts.n) AS n_lost,
-           sum(length(worded.line_key)) FILTER (uses.n > 5 AND uses.n > 0.005 * hosts.n) AS lost
+           count(*) FILTER (uses.n > 5 AND uses.n > least(0.005 * hosts.n, 100)) AS n_lost,
+           sum(length(worded.line_key))
+               FILTER (uses.n > 5 AND uses.n > least(0.005 * hosts.n, 100)) AS lost
     FROM worded
     JOIN hosts ON hosts.source IS NOT DISTINCT FROM worded.source
     JOIN uses ON uses.source IS NOT DISTINCT FROM worded.source AND uses.line_key = worded.line_key

@@ -28,7 +28,8 @@ class QualityLimits:
 
     A line is boilerplate on a host if more than `max_line_documents` of the host's documents have
     it, and more than `max_line_share` of them. The count protects small hosts, where any line has
-    a large share, and the share protects large ones, where ordinary phrases recur.
+    a large share, and the share protects large ones, where ordinary phrases recur. A line in more
+    than `max_spared_documents` is boilerplate whatever its share, however large the host.
     """
 
     min_words: int = 50
@@ -36,6 +37,7 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.005
     max_boilerplate_percent: int = 50
+    max_spared_documents: int = 100
 
 
 def judge_quality(
@@ -90,9 +92,10 @@ def _losses(texts: DataFrame, limits: QualityLimits) -> DataFrame:
         counts = count_documents(lines, ["host", "line_hash"], "documents")
         recurring = counts.where(F.col("documents") > limits.max_line_documents)
         hosts = count_documents(lines, ["host"], "host_documents")
+        by_share = limits.max_line_share * F.col("host_documents")
         boilerplate = scratch.materialize(
             join_skewed(recurring, hosts, "host")
-            .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+            .where(F.col("documents") > F.least(by_share, F.lit(limits.max_spared_documents)))
             .select("host", "line_hash")
         )
         lost = join_skewed(lines, boilerplate, ["host", "line_hash"], "left_semi")
