@@ -16,6 +16,7 @@ from touchline.learning.person_clues import (
     person_clues,
     person_names,
 )
+from touchline.operators.frames import union_all
 from touchline.operators.graphs import link_to_first
 from touchline.operators.joins import join_skewed
 from touchline.sources.tables import Tables
@@ -51,7 +52,8 @@ def duplicate_person_matching(
     with Scratch(spark, "person-features") as scratch:
         names = scratch.materialize(person_names(tables))
         clues = scratch.materialize(person_clues(tables))
-        pairs = scratch.materialize(_propose(names, clues))
+        members = scratch.materialize(_block_members(names, clues))
+        pairs = scratch.materialize(_propose(members))
         weighed = pairs.join(_weigh_clues(_shared_clues(pairs, clues)), _PAIR, "left")
         scored = materialize(_score(weighed, names), "person-pairs")
     return scored.where(F.col("match_score") >= min_score)
@@ -61,24 +63,64 @@ def _is_contact() -> Column:
     return F.col("kind") != ORGANIZATION
 
 
-def _propose(names: DataFrame, clues: DataFrame) -> DataFrame:
-    """Pair each record with the first of every block that it is in, which keeps pairs linear.
+def _propose(members: DataFrame) -> DataFrame:
+    """Pair each record with the first of its blocks, and with all earlier ones where it may match.
 
-    Namesakes meet in an organization or at a mail domain. Holders of one address or phone also meet
-    if their names are a slip apart or have one part in common.
+    In a crowd whose clue and name are too common for any match, pairs therefore stay linear.
     """
+    everyone = members.select("id", "block")
+    hopeful = members.where("may_match").select("id", "block")
+    others = join_skewed(hopeful, everyone.toDF("other_id", "block"), "block")
+    proposed = [link_to_first(everyone, ["block"]), others.where("other_id < id")]
+    return union_all(pairs.select(*_PAIR) for pairs in proposed).distinct()
+
+
+def _block_members(names: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each `id` in each of its `block`s, and whether it `may_match` anyone in such a circle.
+
+    Namesakes meet in an organization, at a mail domain and at addresses a slip apart. Holders of
+    one address or phone also meet if their names are a slip apart or have one part in common.
+    """
+    persons = max(1, names.count())
     first, last = F.col("first.letters"), F.col("last.letters")
     parts = F.array_remove(F.array(first, last), "")
-    namesakes = F.array(F.xxhash64("kind", "rest", F.sort_array(parts)))
+    namesake = F.xxhash64("kind", "rest", F.sort_array(parts))
+    namesakes = F.transform(near_spellings(F.col("letters")), lambda at: F.xxhash64(namesake, at))
     spellings = F.concat(
         near_spellings(F.array_join(parts, " ")), F.transform(parts, lambda part: F.xxhash64(part))
     )
     holders = F.transform(spellings, lambda spelling: F.xxhash64(*LOOSE_CLUE, spelling))
     blocks = F.when(_is_contact() & (F.col("others") > 0), F.array_union(namesakes, holders))
-    members = join_skewed(clues, names, "id").select(
-        "id", F.explode(blocks.otherwise(namesakes)).alias("block")
+
+    circle = F.greatest("others", F.lit(1))
+    totals = clues.groupBy("id").agg(
+        F.sum(_strength()).alias("strength"), F.sum(F.log1p(_strength() / circle)).alias("weight")
+    )
+    known = join_skewed(join_skewed(clues, names, "id"), totals, "id")
+    by_clue = known.select(
+        "id", _may_match(circle, persons), F.explode(blocks.otherwise(namesakes)).alias("block")
     )
-    return link_to_first(members, ["block"]).select(*_PAIR).distinct()
+    addresses = known.where(F.col("kind") == ADDRESS)
+    return by_clue.union(addresses.select("id", _may_match(F.lit(persons), persons), namesake))
+
+
+def _may_match(circle: Column, persons: int) -> Column:
+    """Whether a record could reach even odds with another, if this is their smallest circle.
+
+    At best the other has the same name and all the same clues, none of them rarer than the circle.
+    """
+    name_weights = [
+        F.when(name["letters"] != "", F.log(persons / name["bearers"])).otherwise(0.0)
+        for name in (F.col("first"), F.col("last"))
+    ]
+    clue_weight = F.least("weight", F.col("strength") / circle)
+    log_odds = F.log(DUPLICATE_RATE / circle) + clue_weight + sum(name_weights)
+    return (log_odds >= 0).alias("may_match")
+
+
+def _strength() -> Column:
+    """The strength of a clue that two records share exactly."""
+    return F.coalesce(*[F.when(F.col("kind") == kind, n) for kind, n in CLUE_STRENGTHS.items()])
 
 
 def _shared_clues(pairs: DataFrame, clues: DataFrame) -> DataFrame:
@@ -100,9 +142,7 @@ def _shared_clues(pairs: DataFrame, clues: DataFrame) -> DataFrame:
 
 
 def _weigh_clues(shared: DataFrame) -> DataFrame:
-    strength = F.when(~F.col("exactly"), SIMILAR_ADDRESS_STRENGTH)
-    for kind, of_kind in CLUE_STRENGTHS.items():
-        strength = strength.when(F.col("kind") == kind, of_kind)
+    strength = F.when(~F.col("exactly"), SIMILAR_ADDRESS_STRENGTH).otherwise(_strength())
     return shared.groupBy(*_PAIR).agg(
         F.sum(F.log1p(strength / F.col("others"))).alias("clue_weight"),
         F.min("others").alias("circle"),
