source_incremental_extract: count copies without a full read

Symptom: After every refresh both stored copies were read back only to report a row count and the newest time, so a small daily fetch paid for the whole history.
Evidence: On 0.07 GB four refreshes read 26,136,657 rows, 11.2 million of them stored mail, and merging changed registrations with all their columns took 66 of the 73 MB shuffled.
Fix: Read only what the summary needs. Mail folders that were not partly replaced go unfiltered, so Spark counts them from their Parquet footers; the newest mail time is observed during the write, and read from the copy if nothing dated was fetched. Registrations are merged on id and time alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 579 s, shuffle 0.68 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.97 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1726 -> 1456 s, shuffle 4.38 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 23.09 -> 17.82 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 671 -> 531 s, shuffle 0.69 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.80 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -88,17 +88,18 @@ class RollingCopy(ABC):
             start = previous - overlap
         fetched = Observation()
         rows = source(self.table, self.time, start, cutoff).select(*self._schema.names)
-        rows = rows.observe(fetched, F.count("*").alias("rows"))
+        newest = F.max(self.time).cast("string")
+        rows = rows.observe(fetched, F.count("*").alias("rows"), newest.alias("newest"))
         state = self._store(rows, run + 1, record, start, cutoff - overlap)
         state["cutoff"] = cutoff.isoformat()
         with publishing(self._spark, f"{self._folder}/runs/{run + 1:010d}.json") as draft:
             files.write_text(self._spark, draft, json.dumps(state))
-        return self.read().agg(
+        return self._totals(fetched.get["newest"]).select(
             F.lit(self.table).alias("table_name"),
             (instant(start) if start else F.lit(None).cast(TIME)).alias("span_start"),
             F.lit(fetched.get["rows"]).cast("bigint").alias("fetched_rows"),
-            F.count("*").alias("stored_rows"),
-            F.max(self.time).alias("newest_stored"),
+            "stored_rows",
+            "newest_stored",
         )
 
     @abstractmethod
@@ -111,6 +112,13 @@ class RollingCopy(ABC):
     ) -> dict:
         """Store fetched rows, harmlessly if repeated, and return what the record must hold."""
 
+    @abstractmethod
+    def _totals(self, newest_fetched: str | None) -> DataFrame:
+        """The `stored_rows` and `newest_stored` of the copy, right after a run."""
+
+    def _totals_of(self, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*").alias("stored_rows"), F.max(self.time).alias("newest_stored"))
+
     def _last_record(self) -> tuple[int, dict]:
         names = files.children(self._spark, f"{self._folder}/runs")
         last = max((name for name in names if name.endswith(".json")), default=None)
@@ -125,15 +133,23 @@ class RegistrationCopy(RollingCopy):
 
     table, time = "registrations", "last_modified_date"
 
-    def read(self) -> DataFrame:
-        return self._rows().read()
+    def read(self, *columns: str) -> DataFrame:
+        """The copy as of the last completed run, or only the id and some columns of it."""
+        return self._rows(*columns).read()
 
     def _store(self, rows, run, record, start, next_start):
         self._rows().commit(self._rows().last_commit() + 1, rows)
         return {}
 
-    def _rows(self) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/rows", self._schema, ["registration_id"])
+    def _totals(self, newest_fetched):
+        # Changes are merged as whole rows, from which Spark cannot prune unused columns.
+        return self._totals_of(self.read(self.time))
+
+    def _rows(self, *columns: str) -> KeyedTable:
+        keys, schema = ["registration_id"], self._schema
+        if columns:
+            schema = StructType([field for field in schema if field.name in (*keys, *columns)])
+        return KeyedTable(self._spark, f"{self._folder}/rows", schema, keys)
 
 
 class MailCopy(RollingCopy):
@@ -146,15 +162,42 @@ class MailCopy(RollingCopy):
 
     table, time = "email_logs", "date_created"
 
-    def read(self) -> DataFrame:
+    def read(self, spark: SparkSession | None = None) -> DataFrame:
+        """The copy as of the last completed run. Only partly replaced folders are filtered."""
+        spark = spark or self._spark
         parts = self._last_record()[1].get("parts")
         if not parts:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(StructType(list(self._schema)).add("run", INT))
-        stored = reader.parquet(*[f"{self._folder}/{part['folder']}" for part in parts])
-        limits = {part["run"]: part["until"] for part in parts}
-        until = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("run")]
-        return stored.where(until.isNull() | (F.col(self.time) < until.cast(TIME))).drop("run")
+            return no_rows(spark, self._schema)
+        stored = []
+        if whole := [part for part in parts if not part["until"]]:
+            stored.append(self._read_parts(spark, whole))
+        if cut := [part for part in parts if part["until"]]:
+            limits = {part["run"]: part["until"] for part in cut}
+            until = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))
+            still_counts = F.col(self.time) < until[F.col("run")].cast(TIME)
+            stored.append(self._read_parts(spark, cut).where(still_counts))
+        return union_all(stored).drop("run")
+
+    def _read_parts(self, spark: SparkSession, parts: list[dict]) -> DataFrame:
+        reader = spark.read.schema(StructType(list(self._schema)).add("run", INT))
+        return reader.parquet(*[f"{self._folder}/{part['folder']}" for part in parts])
+
+    def _totals(self, newest_fetched):
+        if newest_fetched is None:
+            return self._totals_of(self.read())
+        # All that remains of earlier runs is older than the span that was just fetched.
+        return self._spark.range(1, numPartitions=1).select(
+            F.lit(self._count()).cast("bigint").alias("stored_rows"),
+            F.lit(newest_fetched).cast(TIME).alias("newest_stored"),
+        )
+
+    def _count(self) -> int:
+        """Count the stored mail. Unless it needs a filter, Spark reads only the files' footers."""
+        # In a session of its own, because other tables are being read at the same time.
+        session = self._spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return self.read(session).count()
 
     def _store(self, rows, run, record, start, next_start):
         folder = f"rows/{run:010d}"
@@ -164,14 +207,24 @@ class MailCopy(RollingCopy):
             placed.write.partitionBy("settled").parquet(draft)
         replaced_from = (start or datetime.min).isoformat()
         earlier = [
-            {**part, "until": min(part["until"] or replaced_from, replaced_from)}
+            _cut_off(part, replaced_from)
             for part in record.get("parts", [])
             if part["from"] < replaced_from
         ]
-        begins = {"settled=true": replaced_from, "settled=false": next_start.isoformat()}
+        spans = {
+            "settled=true": {"from": replaced_from, "before": next_start.isoformat()},
+            "settled=false": {"from": next_start.isoformat()},
+        }
         own = [
-            {"folder": f"{folder}/{name}", "run": run, "from": begins[name], "until": None}
+            {"folder": f"{folder}/{name}", "run": run, **spans[name], "until": None}
             for name in files.children(self._spark, f"{self._folder}/{folder}")
-            if name in begins
+            if name in spans
         ]
         return {"parts": earlier + own}
+
+
+def _cut_off(part: dict, time: str) -> dict:
+    """A folder's entry once the mail from a time on is replaced. An older folder stays whole."""
+    if "before" in part and part["before"] <= time:
+        return part
+    return {**part, "until": min(part["until"] or time, time)}
