@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import codes
@@ -16,6 +16,11 @@ from touchline.operators.joins import count_copies, join_skewed
 from touchline.operators.tallies import sum_where, sums
 from touchline.sources.tables import Tables
 
+# More slots to a period would repeat fewer submissions, but in wider rows and under coarser keys.
+_SLOTS_PER_PERIOD = 4
+_LAST_IN_SLOT = [f"last_in_slot_{place}" for place in range(_SLOTS_PER_PERIOD)]
+_FIRST_IN_NEXT = [f"first_after_slot_{place}" for place in range(_SLOTS_PER_PERIOD)]
+
 
 def reminder_due_list(
     spark: SparkSession, data_dir: str, clock: Clock = DEFAULT_CLOCK
@@ -74,7 +79,8 @@ def reminder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reminders are never paired with submissions. Time is cut into slots of 168 hours, and a reminder
     converts exactly if its address has a later submission in the same slot or an early enough one
-    in the next. That takes only two times per address and slot.
+    in the next. That takes only two times per address and slot. The slots of a period share one
+    row, so that an address is not shuffled again for each of them.
     """
     tables = Tables(spark, data_dir)
     sent = F.col("date_created")
@@ -83,20 +89,25 @@ def reminder_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(sent.isNotNull())
         .select("address", sent, (F.col("email_type") == codes.BGC_REMINDER).alias("is_bgc"))
         .transform(count_copies, "reminders")
-        .withColumn("slot", time_slot(sent, WEEK))
     )
-    converted = (F.col("last_in_slot") > sent) | (F.col("first_in_next") <= sent + F.lit(WEEK))
+    in_period = _period(time_slot(sent, WEEK)) == F.col("period")
+    later = [F.when(F.col(at) > sent, F.col(at)) for at in _LAST_IN_SLOT + _FIRST_IN_NEXT]
+    converted = F.least(*later) <= sent + F.lit(WEEK)
     email_type = F.when(F.col("is_bgc"), codes.BGC_REMINDER).otherwise(codes.REG_REMINDER)
     return (
-        join_skewed(reminders, _submission_slots(tables), ["address", "is_bgc", "slot"], "left")
+        join_skewed(reminders, _submission_slots(tables), ["address", "is_bgc"], "left", in_period)
         .groupBy(email_type.alias("email_type"), week_start(local_date(sent)).alias("week_start"))
         .agg(*sums("reminders"), sum_where(converted, "reminders").alias("converted"))
         .withColumn("percent_converted", percent("converted", "reminders"))
     )
 
 
+def _period(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_PERIOD)
+
+
 def _submission_slots(tables: Tables) -> DataFrame:
-    """Per address, kind of form and slot: its last submission and the next slot's first."""
+    """Per address, kind of form and period: each slot's last submission and the next's first."""
     forms = F.stack(F.lit(2), F.lit(False), REG.submitted, F.lit(True), BGC.submitted)
     submitted = tables.registrations.where(F.isnotnull(REG.submitted) | F.isnotnull(BGC.submitted))
     per_person = (
@@ -108,11 +119,19 @@ def _submission_slots(tables: Tables) -> DataFrame:
         .groupBy("person_id", "is_bgc", time_slot("at", WEEK).alias("slot"))
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
-    slot, nothing = F.col("slot"), F.lit(None)
-    in_two_slots = F.stack(F.lit(2), slot, "last", nothing, slot - 1, nothing, "first")
+    slot = F.col("slot")
+    # The slot that opens a period also answers reminders from the end of the one before.
+    periods = F.explode(F.sequence(_period(slot - 1), _period(slot)))
+
+    def in_slot(place: int, time: str) -> Column:
+        return F.when(slot == F.col("period") * _SLOTS_PER_PERIOD + place, F.col(time))
+
     return (
         join_skewed(address_holders(tables), per_person, "person_id")
-        .select("address", "is_bgc", in_two_slots.alias("slot", "last", "first"))
-        .groupBy("address", "is_bgc", "slot")
-        .agg(F.max("last").alias("last_in_slot"), F.min("first").alias("first_in_next"))
+        .withColumn("period", periods)
+        .groupBy("address", "is_bgc", "period")
+        .agg(
+            *[F.max(in_slot(n, "last")).alias(name) for n, name in enumerate(_LAST_IN_SLOT)],
+            *[F.min(in_slot(n + 1, "first")).alias(name) for n, name in enumerate(_FIRST_IN_NEXT)],
+        )
     )
